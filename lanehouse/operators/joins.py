@@ -1,0 +1,20 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows. Beyond the limit the frame is returned unmarked,
+    and the join falls back to a shuffle join (with adaptive skew splitting).
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
