@@ -240,7 +240,7 @@ def player_stats(details: DataFrame, dims: DataFrame) -> DataFrame:
         stable_id(F.lit("opendota-player"), F.col("match_id").cast("string"), acc.cast("string"),
                   slot.cast("string")).alias("source_id"),
         "match_id", acc.alias("account_id"), slot.alias("player_slot"),
-        F.when(slot < 128, "radiant").otherwise("dire").alias("side"),
+        F.when(slot < 128, "radiant").otherwise("dire").alias("side"), F.col("pos").alias("player_index"),
         jnum(F.col("e"), "$.hero_id").alias("_hero_id"),
     ]
     cols += [jnum(F.col("e"), f"$.{src}").alias(dst) for dst, src in STAT_FIELDS]
@@ -261,7 +261,7 @@ def player_stats(details: DataFrame, dims: DataFrame) -> DataFrame:
     return j.select(*out_cols,
                     F.coalesce("hero_name", F.col("_hero_id").cast("string")).alias("hero_name"),
                     *[d for d, _ in STAT_FIELDS], "teamfight_participation", "final_items", "backpack_items",
-                    "neutral_item", "purchase", "gold_t", "xp_t", "lh_t")
+                    "neutral_item", "purchase", "gold_t", "xp_t", "lh_t", "player_index")
 
 
 def objectives(details: DataFrame, dims: DataFrame) -> DataFrame:
@@ -380,7 +380,7 @@ def api_players_job(spark: SparkSession, root: str) -> DataFrame:
 
 def api_player_stats_job(spark: SparkSession, root: str) -> DataFrame:
     p = _payloads(spark, root)
-    return player_stats(latest_details(p), dimensions(p))
+    return player_stats(latest_details(p), dimensions(p)).drop("player_index")
 
 
 def api_objectives_job(spark: SparkSession, root: str) -> DataFrame:
