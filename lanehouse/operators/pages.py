@@ -82,7 +82,8 @@ def table_rows(elements: DataFrame, pages: DataFrame) -> DataFrame:
     Wiki rule: the first row's th texts, lower-cased, are the header (its td texts if it has no
     th); each later row with td cells is zipped to it when it has at least as many cells, else
     keyed col_1, col_2, ... Stats rule: header from th cells, rows zipped to the shorter list.
-    A repeated header keeps the last cell. ``row_no`` counts data rows from 1, before skipping.
+    A repeated header keeps the last cell. ``row_no`` counts the rows that hold td cells from 1;
+    ``tr_id`` is the row's element id, for lookups of links and images inside the row.
     """
     src = pages.select("page_id", "source")
     tables = elements.where(F.col("tag") == "table").select("page_id", "node_id")
@@ -105,7 +106,7 @@ def table_rows(elements: DataFrame, pages: DataFrame) -> DataFrame:
         "page_id", "table_id",
         F.when(F.size(th) > 0, F.transform(th, lambda c: F.lower(c["t"])))
         .otherwise(F.transform(td, lambda c: F.lower(c["t"]))).alias("headers"))
-    data = r.where(F.col("_pos") > 1).select("page_id", "table_id", (F.col("_pos") - 1).alias("row_no"),
+    data = r.where(F.col("_pos") > 1).select("page_id", "table_id", "tr_id",
                                               F.transform(td, lambda c: c["t"]).alias("vals"))
     j = data.join(header_row, ["page_id", "table_id"], "left").join(src, "page_id")
     hdr = F.coalesce(F.col("headers"), F.array().cast("array<string>"))
@@ -124,9 +125,10 @@ def table_rows(elements: DataFrame, pages: DataFrame) -> DataFrame:
         lambda acc, p: F.when(F.exists(acc, lambda a: a["k"] == p["k"]), acc)
         .otherwise(F.concat(acc, F.array(p))))))
     tno = F.dense_rank().over(Window.partitionBy("page_id").orderBy("table_id"))
+    row_no = F.row_number().over(Window.partitionBy("page_id", "table_id").orderBy("tr_id"))
     return j.where(F.size("vals") > 0).select(
-        "page_id", "table_id", tno.alias("table_no"), "row_no", hdr.alias("headers"),
-        last_wins.alias("fields"))
+        "page_id", "table_id", tno.alias("table_no"), row_no.alias("row_no"), hdr.alias("headers"),
+        last_wins.alias("fields"), "tr_id")
 
 
 def key_values(elements: DataFrame, pages: DataFrame) -> DataFrame:
