@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "lanehouse",
@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder in the shared checkpoint directory and read back.
+
+    Cuts the lineage of iterative jobs, and a lost executor re-reads the files instead of
+    recomputing every earlier round.
+    """
+    folder = shared_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
