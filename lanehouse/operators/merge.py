@@ -82,3 +82,46 @@ def write_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     folder = shared_dir(spark, f"{table}-version")
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  id_col: str | None = "id") -> DataFrame:
+    """Merge ``incoming`` into ``stored`` on ``keys``: later non-null values win.
+
+    Incoming rows are first reduced to one row per key, column by column, keeping each column's
+    last non-null value by ``order`` (a grouped aggregate, combined map-side). Stored rows with
+    a key take those values where they are non-null; keys not stored are inserted, with an id
+    hashed from the key when the table has one. Stored rows whose key is NULL are kept as
+    they are. Replaying the same input changes nothing.
+    """
+    fill = [c for c in incoming.columns if c not in keys and c not in order and c in stored.columns]
+    rank = F.struct(*[F.col(o) for o in order])
+    upd = incoming.groupBy(*keys).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in fill])
+    renamed = upd.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(c).alias(f"_in_{c}") for c in fill])
+    cond = None
+    for k in keys:
+        c = stored[k] == renamed[f"_k_{k}"]
+        cond = c if cond is None else cond & c
+    j = stored.join(renamed, cond, "left")
+    changed = F.lit(False)
+    for c in fill:
+        changed = changed | (F.col(f"_in_{c}").isNotNull() & ~F.col(f"_in_{c}").eqNullSafe(F.col(c)))
+    out = []
+    for c in stored.columns:
+        if c in fill:
+            out.append(F.coalesce(F.col(f"_in_{c}"), F.col(c)).alias(c))
+        elif c == "updated_at":
+            out.append(F.when(changed, F.current_timestamp()).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    updated = j.select(*out)
+    new = upd.join(stored.select(*keys).where(F.col(keys[0]).isNotNull()).distinct(), list(keys), "left_anti")
+    extra = {}
+    if id_col and id_col in stored.columns:
+        extra[id_col] = hashed_id(*keys)
+    for c in ("created_at", "updated_at"):
+        if c in stored.columns:
+            extra[c] = F.current_timestamp()
+    new = new.select("*", *[v.alias(k) for k, v in extra.items()])
+    return updated.unionByName(conform_to(new, stored))

@@ -37,9 +37,20 @@ def first_field(fields: Column | str, *keys: str) -> Column:
 class ParsedPages:
     """Current pages of one or more sources and their element rows, with derived relations."""
 
-    def __init__(self, pages: DataFrame, elements: DataFrame) -> None:
+    def __init__(self, pages: DataFrame, elements: DataFrame, spark: SparkSession | None = None,
+                 folder: str | None = None) -> None:
         self.pages = pages
         self.elements = elements
+        self._spark = spark
+        self._folder = folder
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """In a staged bundle, write a derived relation once next to the elements and read it back."""
+        if self._folder is None:
+            return df
+        path = f"{self._folder}-{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self._spark.read.parquet(path)
 
     @classmethod
     def of(cls, pages: DataFrame) -> ParsedPages:
@@ -55,7 +66,8 @@ class ParsedPages:
         """
         folder = shared_dir(spark, "page-elements")
         page_elements(pages).write.mode("errorifexists").parquet(folder)
-        return cls(pages, spark.read.parquet(folder))
+        pages.drop("html").write.mode("errorifexists").parquet(f"{folder}-pages")
+        return cls(spark.read.parquet(f"{folder}-pages"), spark.read.parquet(folder), spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, source: str, staged: bool = False) -> ParsedPages:
@@ -70,29 +82,29 @@ class ParsedPages:
         """One row per page: ids, url, fetch time, route and title."""
         routes = page_jobs.routes(self.elements, self.pages).select("page_id", "page_type")
         titles = page_jobs.titles(self.elements, self.pages)
-        return (self.pages.select("page_id", "source", "kind", "url", "final_url", "depth", "fetched_at")
-                .join(routes, "page_id", "left").join(titles, "page_id", "left"))
+        return self._kept(self.pages.select("page_id", "source", "kind", "url", "final_url", "depth", "fetched_at")
+                          .join(routes, "page_id", "left").join(titles, "page_id", "left"), "info")
 
     def of_type(self, page_type: str) -> DataFrame:
         return self.info.where(F.col("page_type") == page_type)
 
     @cached_property
     def text(self) -> DataFrame:
-        return P.document_text(self.elements)
+        return self._kept(P.document_text(self.elements), "text")
 
     @cached_property
     def key_values(self) -> DataFrame:
-        return P.key_values(self.elements, self.pages)
+        return self._kept(P.key_values(self.elements, self.pages), "key-values")
 
     @cached_property
     def table_rows(self) -> DataFrame:
         """Header-keyed table rows with the heading above their table and joined text forms."""
         sections = P.section_of_tables(self.elements).select("page_id", "table_id", "section")
         rows = P.table_rows(self.elements, self.pages).join(sections, ["page_id", "table_id"], "left")
-        return rows.select(
+        return self._kept(rows.select(
             "*",
             F.concat_ws(" ", "headers").alias("header_text"),
-            F.concat_ws(" ", F.map_values("fields")).alias("values_text"))
+            F.concat_ws(" ", F.map_values("fields")).alias("values_text")), "table-rows")
 
     def anchors(self, href_pattern: str) -> DataFrame:
         """Links whose href matches ``href_pattern``: page_id, node_id, ancestors, href, text."""

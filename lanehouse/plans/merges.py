@@ -10,11 +10,11 @@ again by their hashed ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
-from ..functions.times import iso_utc_text
+from ..functions.text import blank_to_null, strip_ws
+from ..functions.times import iso_utc_text, utc_timestamp
 from ..operators.merge import apply_updates, collapse_updates, conform_to, hashed_id, write_version
 from ..operators.ordering import first_per_key, source_rank
 from ..session import prepare
@@ -224,3 +224,79 @@ def replace_objectives_job(spark: SparkSession, root: str) -> DataFrame:
     result = replace_objectives(read_table(spark, root, "stored_objectives"), incoming,
                                 read_table(spark, root, "stored_games"))
     return write_version(spark, result, "stored_objectives")
+
+
+# ---------------------------------------------------------------- live-feed matches
+
+FEED = "feed"
+
+
+def _fixture(team_a: Column, team_b: Column, tournament: Column, day: Column) -> list[Column]:
+    a, b = F.lower(blank_to_null(team_a)), F.lower(blank_to_null(team_b))
+    return [F.least(a, b), F.greatest(a, b), F.lower(blank_to_null(tournament)), day]
+
+
+def _complete(key: list[Column]) -> Column:
+    return key[0].isNotNull() & key[1].isNotNull() & key[2].isNotNull() & key[3].isNotNull()
+
+
+def merge_feed_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge live-feed series into stored matches.
+
+    Each incoming series links to the stored match with the same trimmed source id in any
+    source (priority stats, api, others, then lowest id); failing that, to the stored match with
+    the same fixture (unordered team pair, tournament and UTC day). Incoming teams and scores
+    are turned to the stored row's team order before filling gaps, so a swapped pair never puts
+    scores on the wrong side. Series that link nowhere are inserted once per fixture (or per id
+    when the fixture is incomplete), so two feed rows of one series in a batch make one row.
+    """
+    inc = incoming.select(
+        strip_ws("source_id").alias("_sid"), "team_a_name", "team_b_name", "tournament_name",
+        "team_a_score", "team_b_score", "series_format",
+        iso_utc_text("scheduled_at").alias("scheduled_at_utc"), iso_utc_text("completed_at").alias("completed_at_utc"),
+        "status", F.to_date(F.coalesce("completed_at", "scheduled_at")).alias("_day"), "_order")
+    fx_in = _fixture(F.col("team_a_name"), F.col("team_b_name"), F.col("tournament_name"), F.col("_day"))
+    inc = inc.select("*", *[c.alias(f"_f{i}") for i, c in enumerate(fx_in)], _complete(fx_in).alias("_fx_ok"))
+    by_id = best_stored_by(stored, strip_ws("source_id"), "_sid").withColumnRenamed("_target", "_t_id")
+    day = F.to_date(F.coalesce(utc_timestamp("completed_at_utc"), utc_timestamp("scheduled_at_utc")))
+    fx_st = _fixture(F.col("team_a_name"), F.col("team_b_name"), F.col("tournament_name"), day)
+    st_keys = (stored.select("id", source_rank("source").alias("_r"), *[c.alias(f"_f{i}") for i, c in enumerate(fx_st)])
+               .where(_complete([F.col(f"_f{i}") for i in range(4)]))
+               .groupBy("_f0", "_f1", "_f2", "_f3").agg(F.min_by("id", F.struct("_r", "id")).alias("_t_fx")))
+    j = (inc.join(by_id, "_sid", "left")
+         .join(st_keys, ["_f0", "_f1", "_f2", "_f3"], "left")
+         .withColumn("_target", F.coalesce("_t_id", F.when(F.col("_fx_ok"), F.col("_t_fx")))))
+    names = stored.select(F.col("id").alias("_target"), F.lower(strip_ws("team_a_name")).alias("_sa"),
+                          F.lower(strip_ws("team_b_name")).alias("_sb"))
+    linked = j.where(F.col("_target").isNotNull()).join(names, "_target", "left")
+    swap = ((F.lower(strip_ws("team_a_name")) == F.col("_sb")) & (F.lower(strip_ws("team_b_name")) == F.col("_sa"))
+            & ~(F.col("_sa") == F.col("_sb")))
+    oriented = linked.select(
+        "_target", "_order", "tournament_name", "scheduled_at_utc", "completed_at_utc", "status", "series_format",
+        F.when(swap, F.col("team_b_name")).otherwise(F.col("team_a_name")).alias("team_a_name"),
+        F.when(swap, F.col("team_a_name")).otherwise(F.col("team_b_name")).alias("team_b_name"),
+        F.when(swap, F.col("team_b_score")).otherwise(F.col("team_a_score")).alias("team_a_score"),
+        F.when(swap, F.col("team_a_score")).otherwise(F.col("team_b_score")).alias("team_b_score"))
+    fill = MATCH_FILL + ["series_format"]
+    updates = collapse_updates(oriented, "_target", fill, ["_order"], last=True)
+    updated = apply_updates(stored, updates, "_target", fill)
+    loose = j.where(F.col("_target").isNull())
+    group = F.when(F.col("_fx_ok"), F.to_json(F.struct("_f0", "_f1", "_f2", "_f3"))).otherwise(
+        F.concat(F.lit("id:"), F.col("_sid")))
+    first = loose.withColumn("_g", group).groupBy("_g").agg(
+        F.min_by("_sid", "_order").alias("source_id"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c) for c in fill])
+    new = first.select(hashed_id(F.lit(FEED), "source_id").alias("id"), F.lit(FEED).alias("source"), "source_id",
+                       *fill, F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
+    return updated.unionByName(conform_to(new, stored))
+
+
+def merge_feed_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    from . import feed
+    prepare(spark)
+    payloads = read_table(spark, root, "api_payloads").where(F.col("endpoint") == "live_config")
+    series = feed.featured_series(payloads).where(F.col("source_id").isNotNull())
+    incoming = series.withColumn("_order", F.struct(F.coalesce("completed_at", "scheduled_at"), "source_id"))
+    merged = write_version(spark, merge_feed_matches(read_table(spark, root, "stored_matches"), incoming),
+                           "stored_matches")
+    return merged.select("id", "source", "source_id", *MATCH_FILL, "series_format")
