@@ -76,7 +76,7 @@ def merge_into(spark: SparkSession, batch: WarehouseBatch, state: State, report:
     The offered rows are staged first, so the extraction runs once for the merge and the count.
     """
     n = sum(1 for r in report if r[0] == name)
-    incoming = batch.stage(f"_offered_{name}_{n}", incoming)
+    incoming = batch.scratch(f"offered_{name}_{n}", incoming)
     stored = _evolved(_base(spark, state, name, incoming), incoming)
     merged = merge(stored, incoming) if merge else upsert_by_key(stored, incoming, keys, ["_order"])
     staged = batch.stage(name, merged)
@@ -351,15 +351,15 @@ def stored_state(spark: SparkSession, root: str) -> State:
     }
 
 
-def run_load(spark: SparkSession, root: str, which: str, run_time: dt.datetime | None = None,
-             state: State | None = None, batch_id: str | None = None) -> tuple[DataFrame, State]:
-    prepare(spark)
-    state = dict(state) if state is not None else stored_state(spark, root)
-    pages = read_table(spark, root, "web_pages")
-    payloads = read_table(spark, root, "api_payloads")
-    batch = WarehouseBatch(spark, f"{which}-load")
+ALL_TARGETS = list(dict.fromkeys(WIKI_TARGETS + STATS_TARGETS + API_TARGETS + FEED_TARGETS))
+TARGETS = {"wiki": WIKI_TARGETS, "stats": STATS_TARGETS, "api": API_TARGETS, "feed": FEED_TARGETS,
+           "batch": ALL_TARGETS}
+
+
+def apply_loads(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state: State, batch: WarehouseBatch,
+                which: str, run_time: dt.datetime) -> Report:
+    """Run one load, or all of them (``which='batch'``: pages, then the match API, then the feed)."""
     report: Report = []
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     if which in ("wiki", "batch"):
         load_wiki(spark, pages, state, batch, report)
     if which in ("stats", "batch"):
@@ -368,11 +368,22 @@ def run_load(spark: SparkSession, root: str, which: str, run_time: dt.datetime |
         load_api(spark, payloads, state, batch, report)
     if which in ("feed", "batch"):
         load_feed(spark, pages, payloads, state, batch, report, run_time)
+    return report
+
+
+def run_load(spark: SparkSession, root: str, which: str, run_time: dt.datetime | None = None,
+             state: State | None = None, batch_id: str | None = None) -> tuple[DataFrame, State]:
+    """Load the landed tables under ``root`` into the warehouse state (the stored tables by
+    default) as one committed batch; returns the per-target counts and the new state."""
+    prepare(spark)
+    state = dict(state) if state is not None else stored_state(spark, root)
+    pages = read_table(spark, root, "web_pages")
+    payloads = read_table(spark, root, "api_payloads")
+    batch = WarehouseBatch(spark, f"{which}-load")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    report = apply_loads(spark, pages, payloads, state, batch, which, run_time)
     batch.commit(batch_id, {"run_time": run_time.isoformat()})
-    order = {"wiki": WIKI_TARGETS, "stats": STATS_TARGETS, "api": API_TARGETS, "feed": FEED_TARGETS}.get(which)
-    if order is None:
-        order = list(dict.fromkeys(WIKI_TARGETS + STATS_TARGETS + API_TARGETS + FEED_TARGETS))
-    return report_frame(spark, report, order), state
+    return report_frame(spark, report, TARGETS[which]), state
 
 
 def wiki_crawl_load_job(spark: SparkSession, root: str) -> DataFrame:
