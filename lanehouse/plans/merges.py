@@ -182,7 +182,15 @@ STAT_FILL = ["kills", "deaths", "assists", "gpm", "xpm", "last_hits", "denies",
 
 
 def merge_player_stats(stored: DataFrame, linked: DataFrame) -> DataFrame:
-    """Fill linked stored rows (hero, KDA and position stay); insert rows with a game but no link."""
+    """Fill linked stored rows (hero, KDA and position stay); insert rows with a game but no link.
+
+    A row this merge inserted before (same API source id) is its own link, so replaying a load
+    whose rows have no hero to link by updates them instead of inserting them again.
+    """
+    own = stored.where(F.col("source") == API).groupBy(F.col("source_id").alias("_own_sid")).agg(
+        F.min("id").alias("_own_id"))
+    linked = (linked.join(own, linked["source_id"] == own["_own_sid"], "left")
+              .withColumn("linked_id", F.coalesce("linked_id", "_own_id")).drop("_own_sid", "_own_id"))
     links = linked.where(F.col("linked_id").isNotNull()).withColumnRenamed("linked_id", "_target")
     updates = collapse_updates(links, "_target", STAT_FILL, ["source_id"])
     updated = apply_updates(stored, updates, "_target", STAT_FILL)
