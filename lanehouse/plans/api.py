@@ -114,7 +114,12 @@ def latest_details(payloads: DataFrame) -> DataFrame:
     d = (valid_payloads(payloads, ("matches",))
          .select("payload_id", "fetched_at", "v", jnum(F.col("v"), "$.match_id").alias("match_id"))
          .where(F.col("match_id").isNotNull()))
-    return first_per_key(d, ["match_id"], ["fetched_at", "payload_id"], last=True)
+    # Only ids cross the shuffle that picks the latest fetch; the parsed bodies stay in place and
+    # are kept by a semi-join (broadcast when the id list is small enough, else shuffled once).
+    latest = (d.select("payload_id", "fetched_at", "match_id").groupBy("match_id")
+              .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+              .select("payload_id"))
+    return d.join(broadcast_if_small(latest), "payload_id", "left_semi")
 
 
 def detail_parties(details: DataFrame, entries: DataFrame) -> DataFrame:

@@ -438,7 +438,7 @@ def timeline_events(pp: ParsedPages) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, root: str) -> ParsedPages:
-    return ParsedPages.load(spark, root, STATS)
+    return ParsedPages.load(spark, root, STATS, staged=True)
 
 
 def stats_listing_matches_job(spark: SparkSession, root: str) -> DataFrame:

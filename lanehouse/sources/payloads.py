@@ -85,11 +85,13 @@ def intake_payloads(payloads: DataFrame) -> DataFrame:
     its id). Valid rows have a NULL reason.
     """
     kind = endpoint_kind("endpoint")
-    staged = payloads.withColumn("endpoint_kind", kind).withColumn(
-        "_w", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    # Each body is parsed exactly once: a generated column is a barrier the optimizer does not
+    # inline, so the many field reads below work on the parsed value, not on the text.
+    staged = payloads.withColumn("endpoint_kind", kind).select(
+        "*", F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))))).alias("_w"))
     v = F.expr("CASE WHEN array_size(try_variant_get(_w, '$', 'array<variant>')) = 1 "
                "THEN variant_get(_w, '$[0]') END")
-    staged = staged.withColumn("v", v).drop("_w")
+    staged = staged.select("*", F.explode(F.array(v)).alias("v")).drop("_w")
     first_char = F.regexp_extract(F.col("body"), r"^\s*(.)", 1)
     is_arr, is_obj = first_char == "[", first_char == "{"
     k = F.col("endpoint_kind")
