@@ -227,9 +227,9 @@ API_TARGETS = ["teams", "tournaments", "players", "matches", "games", "drafts",
 
 def load_api(spark: SparkSession, payloads: DataFrame, state: State, batch: WarehouseBatch, report: Report) -> State:
     """Match-API payloads to teams, tournaments, players, matches, games, drafts, stats and objectives."""
-    p = payloads.where(F.col("source") == API)
-    intake = intake_payloads(p)
-    batch.side_output("quarantine_api_payloads", intake.where(F.col("reject_reason").isNotNull())
+    # Bodies are parsed and checked once; every extractor reads the staged parsed payloads.
+    p = batch.scratch("api_payloads_parsed", intake_payloads(payloads.where(F.col("source") == API)).drop("body"))
+    batch.side_output("quarantine_api_payloads", p.where(F.col("reject_reason").isNotNull())
                       .select("payload_id", "endpoint", "endpoint_kind", "reject_reason", "fetched_at"))
     details, entries, dims = api.latest_details(p), api.list_entries(p), api.dimensions(p)
     teams = api.api_teams(p).withColumn("source", F.lit(API)).withColumn(

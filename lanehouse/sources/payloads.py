@@ -84,6 +84,8 @@ def intake_payloads(payloads: DataFrame) -> DataFrame:
     value), ``wrong_shape`` (top-level type not the endpoint's, or a match or team object without
     its id). Valid rows have a NULL reason.
     """
+    if "v" in payloads.columns and "reject_reason" in payloads.columns:
+        return payloads  # already parsed and checked (a staged intake)
     kind = endpoint_kind("endpoint")
     # Each body is parsed exactly once: a generated column is a barrier the optimizer does not
     # inline, so the many field reads below work on the parsed value, not on the text.
