@@ -20,7 +20,7 @@ STATS_TITLE_SUFFIX = " - Rift Ledger"
 
 def quarantine(rejects: DataFrame, folder: str) -> None:
     """Write rejected records with their reason; the run goes on with the good ones."""
-    rejects.write.mode("overwrite").parquet(folder)
+    rejects.write.mode("errorifexists").parquet(folder)
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:

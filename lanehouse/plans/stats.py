@@ -356,7 +356,7 @@ LOADOUT_GROUPS = {"final_items": ("item",), "backpack_items": ("backpack",), "ne
 
 
 def loadouts(pp: ParsedPages) -> DataFrame:
-    """Final items (first nine distinct), backpack, neutral item and skill build per scoreboard row.
+    """Final items (distinct, in page order), backpack, neutral item and skill build per scoreboard row.
 
     An image belongs to a group when an element between it and the row has a class containing
     the group's fragment (so 'neutral-item' images count as items too, as the page marks them).
@@ -388,8 +388,8 @@ def loadouts(pp: ParsedPages) -> DataFrame:
         return F.transform(F.coalesce(g, F.array()), lambda s: s["alt"])
 
     j = r.join(per_row, ["page_id", "tr_id"], "left")
-    items = F.slice(F.array_distinct(alts("final_items")), 1, 9)
-    backpack = F.slice(F.array_distinct(alts("backpack_items")), 1, 9)
+    items = F.array_distinct(alts("final_items"))
+    backpack = F.array_distinct(alts("backpack_items"))
     skills = alts("skill_build")
     return j.select(
         F.col("source_id").alias("game_source_id"), "player_ign", "hero_name",

@@ -90,7 +90,7 @@ def write_quarantine(split: DataFrame, pages: DataFrame, payloads: DataFrame, fo
                       F.col("url").alias("locator"), "fetched_at")
     pl = payloads.select(F.lit("payload").alias("record_type"), F.col("payload_id").alias("record_id"), "source",
                          F.col("endpoint").alias("locator"), "fetched_at")
-    bad.join(pg.unionByName(pl), ["record_type", "record_id"], "left").write.mode("overwrite").parquet(folder)
+    bad.join(pg.unionByName(pl), ["record_type", "record_id"], "left").write.mode("errorifexists").parquet(folder)
 
 
 # ---------------------------------------------------------------- conform rows
@@ -206,7 +206,7 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str
     for name, df in tables.items():
         out = export_frame(df)
         path = f"{folder.rstrip('/')}/{name}"
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path).count()
         expected = df.count()
         if written != expected:
@@ -225,16 +225,18 @@ def publish_snapshot(spark: SparkSession, matches: DataFrame, folder: str,
                      as_of: dt.date = snap.DEFAULT_AS_OF) -> DataFrame:
     """Publish the match snapshot as Parquet, JSON and CSV with a manifest, and verify it.
 
+    ``folder`` must not exist yet: a publication never replaces files it did not write.
+
     The snapshot is computed once into Parquet; JSON and CSV are written from those files, so
     the three formats hold the same rows. The manifest is written last, after every data
     file. Each format is read back and counted; any difference raises.
     """
     base = folder.rstrip("/")
     rows = snap.match_snapshot(matches, as_of)
-    rows.write.mode("overwrite").parquet(f"{base}/data.parquet")
+    rows.write.mode("errorifexists").parquet(f"{base}/data.parquet")
     data = spark.read.parquet(f"{base}/data.parquet")
-    data.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/data.json")
-    (data.write.mode("overwrite").option("header", "true").option("escape", '"').option("nullValue", "")
+    data.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{base}/data.json")
+    (data.write.mode("errorifexists").option("header", "true").option("escape", '"').option("nullValue", "")
      .csv(f"{base}/data.csv"))
     quality = snap.snapshot_quality(matches, as_of).first().asDict()
     record_count = data.count()
@@ -251,7 +253,7 @@ def publish_snapshot(spark: SparkSession, matches: DataFrame, folder: str,
     bad = {k: n for k, n in counts.items() if n != record_count}
     if bad:
         raise RuntimeError(f"published snapshot differs from {record_count} rows: {bad}")
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(f"{base}/manifest.json")
     return spark.createDataFrame(
         [(record_count, quality["dropped_no_teams"], quality["dropped_missing_source_id"], quality["status_mapped"],
