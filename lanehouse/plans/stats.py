@@ -121,7 +121,10 @@ def _match_pages(pp: ParsedPages) -> DataFrame:
 
 
 # "Game N": a clock right after the digits ("Game 149:43") takes its two minute digits.
-GAME_NUMBER = r"(?i)Game\s*(\d+?)(?=\d{2}:\d{2}|[^\d:]|$)"
+GAME_NUMBER = r"(?i)Game\s*(\d+?)(?=\d{1,2}:\d{2}|[^\d:]|$)"
+
+
+PATCH = r"7\.\d{2}[a-z]?"
 
 
 def _game_number(text: Column) -> Column:
@@ -138,7 +141,8 @@ def match_pages(pp: ParsedPages) -> DataFrame:
         F.collect_list(F.when(attr("href").rlike(TEAM_LINK) & F.col("text").isNotNull(),
                               F.struct("node_id", "text"))).alias("_teams"),
         F.min_by("text", F.when(has_class("series"), F.col("node_id"))).alias("_series"),
-        F.min_by(F.when(has_class("radiant"), "radiant").when(has_class("dire"), "dire")
+        F.min_by(F.when(F.lower(F.coalesce(attr("class"), F.lit(""))).contains("radiant"), "radiant")
+                 .when(F.lower(F.coalesce(attr("class"), F.lit(""))).contains("dire"), "dire")
                  .when(F.lower("text").contains("radiant victory"), "radiant")
                  .when(F.lower("text").contains("dire victory"), "dire"),
                  F.when(has_class("match-result"), F.col("node_id"))).alias("_result_side"))
@@ -153,7 +157,7 @@ def match_pages(pp: ParsedPages) -> DataFrame:
         "source_id", F.get(teams, 0).alias("team_a_name"), F.get(teams, 1).alias("team_b_name"),
         F.lit("completed").alias("status"),
         page_series_format(text).alias("series_format"),
-        F.when(text.rlike(r"\b7\.\d{2}[a-z]?\b"), F.regexp_extract(text, r"\b7\.\d{2}[a-z]?\b", 0))
+        F.when(text.rlike(PATCH), F.regexp_extract(text, PATCH, 0))
         .alias("patch_version"),
         F.coalesce(_game_number(F.coalesce("_series", F.lit(""))), _game_number(text)).alias("game_number"),
         F.coalesce("_result_side", side_from_text).alias("winning_side"),
