@@ -152,12 +152,10 @@ def _clean(s: str) -> str | None:
     return out or None
 
 
-def tokenize(html: str, tight: bool = False) -> tuple[list[tuple], str | None]:
-    """Element tuples of one page (document row first) and the tokenizer error, if any.
-
-    Text is the text nodes joined with a space; with ``tight`` a second text joined with nothing
-    is also given, for sites whose cells run words together.
-    """
+def tokenize_raw(html: str) -> tuple[list[tuple], list[str], str | None]:
+    """Element tuples (node_id, last_id, parent_id, depth, tag, attrs, ancestors, text_start,
+    text_end) of one page, its text nodes, and the tokenizer error, if any. An element's text is
+    the text nodes ``text_start`` up to ``text_end``."""
     tok = _Tokenizer()
     error = None
     try:
@@ -166,15 +164,26 @@ def tokenize(html: str, tight: bool = False) -> tuple[list[tuple], str | None]:
     except Exception as exc:  # keep what was found before the failure
         error = f"{type(exc).__name__}: {exc}"[:500]
         tok._pop_through(0)
-    texts = tok.texts
-    rows = [(0, len(tok.nodes), -1, 0, "#document", {}, [], _clean(" ".join(texts)),
+    rows = [(i, last, parent, depth, tag, attrs, anc, start, end)
+            for i, (tag, attrs, parent, depth, start, end, last, anc) in enumerate(tok.nodes, start=1)]
+    return rows, tok.texts, error
+
+
+def tokenize(html: str, tight: bool = False) -> tuple[list[tuple], str | None]:
+    """Element tuples of one page (document row first) and the tokenizer error, if any.
+
+    Text is the text nodes joined with a space; with ``tight`` a second text joined with nothing
+    is also given for the page and its table cells, for sites whose cells run words together.
+    """
+    elements, texts, error = tokenize_raw(html)
+    rows = [(0, len(elements), -1, 0, "#document", {}, [], _clean(" ".join(texts)),
              _clean("".join(texts)) if tight else None, error)]
-    for i, (tag, attrs, parent, depth, start, end, last, anc) in enumerate(tok.nodes, start=1):
+    for i, last, parent, depth, tag, attrs, anc, start, end in elements:
         if tag in NO_TEXT_TAGS:
             text = tight_text = None
         else:
             text = _clean(" ".join(texts[start:end]))
-            tight_text = _clean("".join(texts[start:end])) if tight else None
+            tight_text = _clean("".join(texts[start:end])) if tight and tag in ("td", "th") else None
         rows.append((i, last, parent, depth, tag, attrs, anc, text, tight_text, None))
     return rows, error
 
@@ -214,6 +223,89 @@ def _tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 # Sources whose cell text is read with text nodes joined by nothing.
 TIGHT_SOURCES = ("stats",)
+# Elements whose joined-by-nothing text is used (table cells), besides the document row.
+TIGHT_TAGS = ("td", "th")
+
+RAW_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("node_id", T.IntegerType()),
+    T.StructField("last_id", T.IntegerType()),
+    T.StructField("parent_id", T.IntegerType()),
+    T.StructField("depth", T.IntegerType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("ancestors", T.ArrayType(T.IntegerType())),
+    T.StructField("text_start", T.IntegerType()),
+    T.StructField("text_end", T.IntegerType()),
+    T.StructField("texts", T.ArrayType(T.StringType())),
+    T.StructField("error", T.StringType()),
+])
+
+_RAW_ARROW = pa.schema([
+    ("page_id", pa.int64()), ("node_id", pa.int32()), ("last_id", pa.int32()), ("parent_id", pa.int32()),
+    ("depth", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
+    ("ancestors", pa.list_(pa.int32())), ("text_start", pa.int32()), ("text_end", pa.int32()),
+    ("texts", pa.list_(pa.string())), ("error", pa.string()),
+])
+
+
+def _raw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cols: dict[str, list] = {n: [] for n in _RAW_ARROW.names}
+
+    def flush() -> pa.RecordBatch:
+        arrays = [pa.array([list(a.items()) for a in cols[n]], type=_RAW_ARROW.field(n).type) if n == "attrs"
+                  else pa.array(cols[n], type=_RAW_ARROW.field(n).type) for n in _RAW_ARROW.names]
+        for v in cols.values():
+            v.clear()
+        return pa.RecordBatch.from_arrays(arrays, schema=_RAW_ARROW)
+
+    def add(page_id, node_id, last, parent, depth, tag, attrs, anc, start, end, texts, error):
+        for n, v in zip(_RAW_ARROW.names, (page_id, node_id, last, parent, depth, tag, attrs, anc, start, end,
+                                           texts, error)):
+            cols[n].append(v)
+
+    for batch in batches:
+        d = batch.to_pydict()
+        for page_id, html in zip(d["page_id"], d["html"]):
+            elements, texts, error = tokenize_raw(html or "")
+            add(page_id, 0, len(elements), -1, 0, "#document", {}, [], 0, len(texts), texts, error)
+            for node_id, last, parent, depth, tag, attrs, anc, start, end in elements:
+                add(page_id, node_id, last, parent, depth, tag, attrs, anc, start, end, None, None)
+            if len(cols["page_id"]) >= 20000:
+                yield flush()
+    if cols["page_id"]:
+        yield flush()
+
+
+def raw_elements(pages: DataFrame) -> DataFrame:
+    """Element rows that carry text offsets instead of text; the document row (node 0) holds the
+    page's text nodes once. Stored size is the page size plus a fixed amount per element,
+    however deeply the page nests."""
+    return pages.select("page_id", "html").mapInArrow(_raw_batches, RAW_SCHEMA)
+
+
+def with_text(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """Element rows of :func:`page_elements` from offset rows: each element's text is cut from its
+    page's text nodes by a join on page id, after any filter on the elements has been applied."""
+    # One row per page (a grouped aggregate, so the optimizer knows the key is unique and drops
+    # the join altogether from plans that never read the text columns).
+    docs = (raw.where(F.col("node_id") == 0)
+            .select(F.col("page_id").alias("_pid"), F.col("texts").alias("_texts"))
+            .join(pages.select(F.col("page_id").alias("_pid"),
+                               F.col("source").isin(*TIGHT_SOURCES).alias("_tight")), "_pid", "left")
+            .groupBy("_pid").agg(F.first("_texts").alias("_texts"), F.max("_tight").alias("_tight")))
+    j = raw.drop("texts").join(docs, raw["page_id"] == docs["_pid"], "left")
+    part = F.slice(F.coalesce("_texts", F.array().cast("array<string>")), F.col("text_start") + 1,
+                   F.col("text_end") - F.col("text_start"))
+
+    def clean(sep: str) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(F.concat_ws(sep, part), r"(?U)\s+", " ")), F.lit(""))
+
+    text = F.when(F.col("tag").isin(*NO_TEXT_TAGS), F.lit(None)).otherwise(clean(" "))
+    tight = F.when(F.coalesce("_tight", F.lit(False)) & (F.col("tag").isin(*TIGHT_TAGS) | (F.col("node_id") == 0)),
+                   clean(""))
+    return j.select("page_id", "node_id", "last_id", "parent_id", "depth", "tag", "attrs", "ancestors",
+                    text.alias("text"), tight.alias("text_tight"), "error")
 
 
 def page_elements(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import pages as P
-from ..operators.html import attr, has_class, page_elements
+from ..operators.html import attr, has_class, page_elements, raw_elements, with_text
 from ..session import prepare, shared_dir
 from ..sources.tables import read_table
 from . import pages as page_jobs
@@ -62,12 +62,15 @@ class ParsedPages:
         """Tokenise once into a written table in the shared folder and read it back.
 
         Many extractors then scan the same files instead of re-running the tokenizer, and a lost
-        executor re-reads files rather than recomputing the Python step.
+        executor re-reads files rather than recomputing the Python step. The table stores text
+        offsets and each page's text once (``raw_elements``), so its size follows the pages'
+        size, not their nesting depth; element text is cut when a job reads the elements.
         """
         folder = shared_dir(spark, "page-elements")
-        page_elements(pages).write.mode("errorifexists").parquet(folder)
+        raw_elements(pages).write.mode("errorifexists").parquet(folder)
         pages.drop("html").write.mode("errorifexists").parquet(f"{folder}-pages")
-        return cls(spark.read.parquet(f"{folder}-pages"), spark.read.parquet(folder), spark, folder)
+        staged_pages = spark.read.parquet(f"{folder}-pages")
+        return cls(staged_pages, with_text(spark.read.parquet(folder), staged_pages), spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, source: str, staged: bool = False) -> ParsedPages:

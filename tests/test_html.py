@@ -56,3 +56,15 @@ def test_page_elements_on_spark(spark):
     p1 = sorted([r for r in el if r["page_id"] == 1], key=lambda r: r["node_id"])
     assert [r["tag"] for r in p1] == ["#document", "h1", "table", "tr", "th"]
     assert p1[4]["ancestors"] == [2, 3]
+
+
+def test_offset_elements_give_the_same_rows(spark, root):
+    from lanehouse.operators.html import raw_elements, with_text
+    from lanehouse.operators.pages import current_pages
+    from lanehouse.sources.tables import read_table
+    pages = current_pages(read_table(spark, root, "web_pages"))
+    direct = page_elements(pages)
+    cut = with_text(raw_elements(pages), pages)
+    cols = ["page_id", "node_id", "last_id", "parent_id", "depth", "tag", "ancestors", "text", "text_tight", "error"]
+    assert direct.select(*cols).exceptAll(cut.select(*cols)).count() == 0
+    assert cut.select(*cols).exceptAll(direct.select(*cols)).count() == 0
