@@ -88,12 +88,22 @@ def merge_into(spark: SparkSession, batch: WarehouseBatch, state: State, report:
 def report_frame(spark: SparkSession, report: Report, order: list[str]) -> DataFrame:
     """table_name, rows_offered, rows_after per target, in ``order``; offered rows add up across
     steps that feed one target, rows_after is the last version."""
+    # All counts in one Spark job: a union of one-row aggregates over the staged files.
+    parts = []
+    for i, (name, incoming, staged) in enumerate(report):
+        parts.append(incoming.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(i).alias("step"), F.lit(name).alias("name"), F.lit("offered").alias("what"), "n"))
+        parts.append(staged.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(i).alias("step"), F.lit(name).alias("name"), F.lit("after").alias("what"), "n"))
+    counted = _union(parts).collect() if parts else []
     offered: dict[str, int] = {}
-    after: dict[str, int] = {}
-    for name, incoming, staged in report:
-        offered[name] = offered.get(name, 0) + (incoming.count() if incoming is not None else 0)
-        after[name] = staged.count()
-    rows = [(n, offered.get(n, 0), after.get(n, 0)) for n in order]
+    after: dict[str, tuple[int, int]] = {}
+    for r in counted:
+        if r["what"] == "offered":
+            offered[r["name"]] = offered.get(r["name"], 0) + r["n"]
+        elif r["name"] not in after or r["step"] > after[r["name"]][0]:
+            after[r["name"]] = (r["step"], r["n"])
+    rows = [(n, offered.get(n, 0), after.get(n, (0, 0))[1]) for n in order]
     return spark.createDataFrame(rows, "table_name string, rows_offered bigint, rows_after bigint")
 
 
@@ -188,7 +198,7 @@ def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: Wareh
     shallow = pp.pages.where(F.col("depth") < 3)
     batch.side_output("stats_links", page_jobs.stats_links(
         pp.elements.join(shallow.select("page_id"), "page_id", "left_semi"), shallow))
-    match_rows = stats.match_pages(pp)
+    match_rows = batch.scratch("stats_match_rows", stats.match_pages(pp))
     matches = _union([_with_source(stats.listing_matches(pp), STATS, 0),
                       _with_source(match_rows.select("source_id", "team_a_name", "team_b_name", "status",
                                                      "series_format", "patch_version"), STATS, 1)])
@@ -199,17 +209,19 @@ def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: Wareh
         "mega_creeps_team"), stored_matches, STATS, "source_id", "match_id")
     stored_games = merge_into(spark, batch, state, report, "games", _with_source(games, STATS, 0))
     merge_into(spark, batch, state, report, "drafts", _with_source(stats.draft_headers(pp), STATS, 0))
-    picks = stats.draft_picks(pp)
+    picks = batch.scratch("stats_pick_rows", stats.draft_picks(pp, match_rows))
     picks = picks.join(stats.synergy_pairs(picks), ["game_source_id", "sequence_index"], "left")
     merge_into(spark, batch, state, report, "draft_picks", _with_source(picks, STATS, 0))
-    loads = stats.loadouts(pp).select("game_source_id", "player_ign", "hero_name", "final_items", "neutral_item",
-                                      "backpack_items", "skill_build")
-    player_rows = stats.scoreboards(pp).join(loads, ["game_source_id", "player_ign", "hero_name"], "left")
+    board = batch.scratch("stats_scoreboard_rows", stats.scoreboard_rows(pp))
+    loads = stats.loadouts(pp, board).select("game_source_id", "player_ign", "hero_name", "final_items",
+                                             "neutral_item", "backpack_items", "skill_build")
+    player_rows = stats.scoreboards(pp, board).join(loads, ["game_source_id", "player_ign", "hero_name"], "left")
     player_rows = _parent_ids(player_rows, stored_games, STATS, "game_source_id", "game_id").drop("game_source_id")
     merge_into(spark, batch, state, report, "player_game_stats", _with_source(player_rows, STATS, 0))
-    timeline = stats.timeline_advantage(pp).join(stats.timeline_events(pp), "source_id").select(
+    advantage = stats.timeline_advantage(pp)
+    timeline = advantage.join(stats.timeline_events(pp), "source_id").select(
         stable_id(F.lit("timeline"), "source_id").alias("source_id"), F.col("source_id").alias("game_source_id"),
-        *[c for c in stats.timeline_advantage(pp).columns if c != "source_id"],
+        *[c for c in advantage.columns if c != "source_id"],
         "roshan_kills", "tower_kills", "barracks_destroyed", "first_blood")
     merge_into(spark, batch, state, report, "game_timelines", _with_source(timeline, STATS, 0))
     teams = _union([_with_source(stats.listing_teams(pp), STATS, 0),

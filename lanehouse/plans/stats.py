@@ -201,7 +201,7 @@ def _win_rate(attrs: Column, suffix: str, exclude: tuple[str, ...] = ()) -> Colu
     return extract_fraction(F.get(vals, 0))
 
 
-def draft_picks(pp: ParsedPages) -> DataFrame:
+def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFrame:
     """Ordered picks and bans of each match page.
 
     The page repeats the draft in responsive copies: blocks with the same hero set are dropped,
@@ -240,7 +240,8 @@ def draft_picks(pp: ParsedPages) -> DataFrame:
             .select("page_id", "node_id", "attrs", "action", "side", hero.alias("hero_name"))
             .where(F.col("hero_name").isNotNull()))
     rows = first_per_key(rows, ["page_id", "action", "hero_name"], ["node_id"])
-    teams = match_pages(pp).select("source_id", "team_a_name", "team_b_name")
+    teams = (match_rows if match_rows is not None else match_pages(pp)).select(
+        "source_id", "team_a_name", "team_b_name")
     seq = F.row_number().over(Window.partitionBy("page_id").orderBy("node_id"))
     j = rows.join(pages, "page_id").withColumn("sequence_index", seq.cast("bigint")).join(teams, "source_id", "left")
     is_pick = F.col("action") == "pick"
@@ -284,7 +285,7 @@ KDA_TEXT = r"(\d+)\s*/\s*(\d+)\s*/\s*(\d+)"
 PAIR_TEXT = r"(\d+)\s*/\s*(\d+)"
 
 
-def _scoreboard_rows(pp: ParsedPages) -> DataFrame:
+def scoreboard_rows(pp: ParsedPages) -> DataFrame:
     """Player rows of scoreboard tables: page, row id, player, hero and the header-keyed fields."""
     pages = _match_pages(pp).select("page_id", "source_id")
     rows = (pp.table_rows.join(pages, "page_id")
@@ -321,14 +322,14 @@ def _part(f: Column, key: str, pattern: str, i: int) -> Column:
     return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, i).try_cast("bigint"))
 
 
-def scoreboards(pp: ParsedPages) -> DataFrame:
+def scoreboards(pp: ParsedPages, rows: DataFrame | None = None) -> DataFrame:
     """Per-player combat, economy and ward statistics from scoreboard tables of match pages.
 
     Cells are read by header: 'k', 'd', 'a' or a combined 'k/d/a'; 'lh' and 'dn' or 'lh/dn';
     'hd' and 'td' stand for hero and tower damage. Numbers take the first integer of the cell
     ('10.7k' is 10). KDA is the page's value, else (kills + assists) / max(1, deaths).
     """
-    r = _scoreboard_rows(pp)
+    r = rows if rows is not None else scoreboard_rows(pp)
     f = F.col("fields")
     kills = F.coalesce(_num(f, "k", "kills"), _part(f, "k/d/a", KDA_TEXT, 1))
     deaths = F.coalesce(_num(f, "d", "deaths"), _part(f, "k/d/a", KDA_TEXT, 2))
@@ -359,13 +360,14 @@ LOADOUT_GROUPS = {"final_items": ("item",), "backpack_items": ("backpack",), "ne
                   "skill_build": ("skill", "ability")}
 
 
-def loadouts(pp: ParsedPages) -> DataFrame:
+def loadouts(pp: ParsedPages, rows: DataFrame | None = None) -> DataFrame:
     """Final items (distinct, in page order), backpack, neutral item and skill build per scoreboard row.
 
     An image belongs to a group when an element between it and the row has a class containing
     the group's fragment (so 'neutral-item' images count as items too, as the page marks them).
     """
-    r = _scoreboard_rows(pp).select("page_id", "source_id", "tr_id", "player_ign", "hero_name")
+    r = (rows if rows is not None else scoreboard_rows(pp)).select(
+        "page_id", "source_id", "tr_id", "player_ign", "hero_name")
     el = pp.elements.join(r.select("page_id").distinct(), "page_id", "left_semi")
     cls = F.lower(F.coalesce(attr("class"), F.lit("")))
     flags = {g: F.lit(False) for g in LOADOUT_GROUPS}
