@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ids
 from ..functions.ids import bool_text, stable_id
 from ..functions.text import blank_to_null, clean_text, name_key, tag_region
 from ..operators.joins import broadcast_if_small
@@ -196,7 +197,7 @@ def drafts(details: DataFrame, dims: DataFrame) -> DataFrame:
     out = picks.withColumn("side", side).withColumn("first_pick_side", first_pick.getField("s"))
     out = out.join(heroes, out.hero_id == heroes.hero_key, "left")
     return out.select(
-        stable_id(F.lit("opendota-draft"), F.col("match_id").cast("string"),
+        stable_id(F.lit(ids.API_DRAFT), F.col("match_id").cast("string"),
                   F.col("pick_ban_order").cast("string"), F.col("hero_id").cast("string"),
                   bool_text("is_pick")).alias("source_id"),
         "match_id", "pick_ban_order", "hero_id",
@@ -242,7 +243,7 @@ def player_stats(details: DataFrame, dims: DataFrame) -> DataFrame:
     slot = jnum(F.col("e"), "$.player_slot")
     acc = jnum(F.col("e"), "$.account_id")
     cols = [
-        stable_id(F.lit("opendota-player"), F.col("match_id").cast("string"), acc.cast("string"),
+        stable_id(F.lit(ids.API_PLAYER), F.col("match_id").cast("string"), acc.cast("string"),
                   slot.cast("string")).alias("source_id"),
         "match_id", acc.alias("account_id"), slot.alias("player_slot"),
         F.when(slot < 128, "radiant").otherwise("dire").alias("side"), F.col("pos").alias("player_index"),

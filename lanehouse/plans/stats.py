@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import ids
 from ..functions.ids import stable_id
 from ..functions.text import (clean_text, duration_seconds, extract_amount, extract_fraction, extract_int,
                               page_series_format, tag_region)
@@ -174,7 +175,7 @@ def draft_headers(pp: ParsedPages) -> DataFrame:
     picks = inner_elements(el, drafts, F.coalesce(attr("class"), F.lit("")).contains("pick"), ["text"])
     first = picks.groupBy("page_id").agg(F.min_by("text", "node_id").alias("first_pick_team_name"))
     return pages.join(first, "page_id", "left").select(
-        stable_id(F.lit("dotabuff-draft"), "source_id").alias("source_id"),
+        stable_id(F.lit(ids.STATS_DRAFT), "source_id").alias("source_id"),
         F.col("source_id").alias("game_source_id"), "first_pick_team_name")
 
 
@@ -249,7 +250,7 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
         stable_id(F.lit("draft-pick"), "source_id", F.col("sequence_index").cast("string"), "action", "hero_name")
         .alias("source_id"),
         F.col("source_id").alias("game_source_id"),
-        stable_id(F.lit("dotabuff-draft"), "source_id").alias("draft_source_id"),
+        stable_id(F.lit(ids.STATS_DRAFT), "source_id").alias("draft_source_id"),
         "sequence_index", _phase(F.col("sequence_index")).alias("phase"), "action", "side",
         F.when(F.col("side") == "radiant", F.col("team_a_name")).otherwise(F.col("team_b_name")).alias("team_name"),
         "hero_name",
