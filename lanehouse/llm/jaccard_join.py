@@ -81,7 +81,7 @@ class SizeBands:
                 options.append((writes + meets, segments, loose))
             _, segments, loose = min(options)
             empty = segments * math.exp(-largest / segments)
-            spare = math.ceil(empty + 3 * math.sqrt(empty)) if segments > 1 else 0
+            spare = math.ceil(empty + 3 * math.sqrt(empty)) if segments > 1 and not loose else 0
             self.plans[band] = segments + spare, loose, spare
         return self.plans[band]
 
@@ -231,15 +231,15 @@ def _rest_of_classes(members: DataFrame, similarity: Fraction) -> DataFrame:
         for batch in batches:
             for cells in batch.column(0).to_pylist():
                 ids, parts, sizes = (np.array([c[k] for c in cells]) for k in ("doc_id", "component", "n"))
-                sketch, side = np.array([c["sketch"] for c in cells]), np.array([c["side"] for c in cells])
+                sketch, side = np.array([c["sketch"] for c in cells], np.int64).view(np.uint64), np.array([c["side"] for c in cells])
                 left, right = [], []
                 for i in range(len(ids)):
                     apart = np.bitwise_count(sketch[i] ^ sketch).sum(axis=1)
                     hit = (parts != parts[i]) & (ids > ids[i]) & (apart <= ratio * (sizes + sizes[i]) + 1e-6) & (
                         (side != side[i]) | (side.min() == side.max()))
                     hit &= np.minimum(sizes, sizes[i]) >= float(similarity) * np.maximum(sizes, sizes[i]) - 1e-6
-                    right.append(ids[hit])
-                    left.append(np.full(hit.sum(), ids[i]))
+                    left.append(ids[hit])
+                    right.append(np.full(hit.sum(), ids[i]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left), pa.int64()), pa.array(np.concatenate(right), pa.int64())], names=["a", "b"])
 
     split = members.withColumn("parts", F.ceil(F.col("members") / CLASS_SETS)).withColumn("side", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
