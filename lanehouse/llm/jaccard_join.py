@@ -278,7 +278,10 @@ def linked_documents(spark: SparkSession, docs: DataFrame, similarity: Fraction
     texts = docs.select(F.coalesce("doc_id", F.lit(-1).cast("long")).alias("key"), "text")
     first = checkpointed(spark, _verified(texts, stars, similarity), "set-links")
     parts = components(spark, first)
-    placed = (shared.where("members > 2").select("class", "print", "members").join(nodes, "print").join(parts, F.col("doc_id") == F.col("node"), "left")
+    # Classes with the same least set are compared as one, so that a pair is not found once for each class.
+    joint = shared.where("members > 2").select(F.col("hub").alias("class"), "print").distinct()
+    placed = (joint.join(joint.groupBy("class").agg(F.count(F.lit(1)).alias("members")), "class")
+              .join(nodes, "print").join(parts, F.col("doc_id") == F.col("node"), "left")
               .select("class", "members", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n", "sketch"))
     mixed = placed.groupBy("class").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("class")
     rest = checkpointed(spark, _rest_of_classes(placed.join(mixed, "class"), similarity), "set-pairs")
