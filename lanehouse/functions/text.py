@@ -122,12 +122,9 @@ def series_format(c: ColumnOrName) -> Column:
 
 
 def page_series_format(c: ColumnOrName) -> Column:
-    """Series format as written on wiki and stats pages: 'Bo' + 1, 2, 3 or 5 as a word, or 'Best of N'."""
-    pat = r"(?i)\bBo\s?([1253])\b|Best of\s+(\d)"
-    col = _col(c)
-    g1 = F.regexp_extract(col, pat, 1)
-    g2 = F.regexp_extract(col, pat, 2)
-    return F.when(col.rlike(pat), F.concat(F.lit("Bo"), F.when(g1 != "", g1).otherwise(g2)))
+    """Series format as written on wiki and stats pages: a 'Bo' with 1, 2, 3 or 5, or 'Best of' a number."""
+    label = F.regexp_substr(F.lower(_col(c)), F.lit(r"\b(?:bo ?[1235]\b|best of +[0-9])"))
+    return F.concat(F.lit("Bo"), F.right(label, F.lit(1)))
 
 
 def wiki_tier(c: ColumnOrName) -> Column:

@@ -162,7 +162,7 @@ def tokenize_raw(html: str) -> tuple[list[tuple], list[str], str | None]:
         tok.feed(html)
         tok.finish()
     except Exception as exc:  # keep what was found before the failure
-        error = f"{type(exc).__name__}: {exc}"[:500]
+        error = f"{type(exc).__name__}: {exc}"
         tok._pop_through(0)
     rows = [(i, last, parent, depth, tag, attrs, anc, start, end)
             for i, (tag, attrs, parent, depth, start, end, last, anc) in enumerate(tok.nodes, start=1)]

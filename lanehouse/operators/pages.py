@@ -151,7 +151,7 @@ def key_values(elements: DataFrame, pages: DataFrame) -> DataFrame:
     per_row = per_row.where(F.size("cs") >= 2)
     k0 = F.get("cs", 0)["t"]
     key = F.when(F.col("_wiki"), F.trim(F.replace(F.lower(k0), F.lit(":"), F.lit("")))).otherwise(F.lower(k0))
-    pairs = per_row.select("page_id", "row_id", key.alias("key"), F.get("cs", 1)["t"].alias("value")).where(
+    pairs = per_row.select("page_id", "row_id", key.alias("key"), F.coalesce(F.get("cs", 1)["t"], F.lit("")).alias("value")).where(
         F.col("key").isNotNull() & (F.col("key") != ""))
     last = pairs.groupBy("page_id", "key").agg(F.max_by("value", "row_id").alias("value"))
     return last.groupBy("page_id").agg(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions import ids
 from ..functions.ids import bool_text, stable_id
 from ..functions.text import blank_to_null, clean_text, name_key, tag_region
-from ..operators.joins import broadcast_if_small
 from ..operators.ordering import first_per_key
 from ..session import prepare
 from ..sources.payloads import (intake_payloads, jarray, jbool, jdouble, jnum, jstr, valid_payloads, vget)
@@ -103,7 +102,7 @@ def dimensions(payloads: DataFrame) -> DataFrame:
 
 
 def hero_names(dims: DataFrame) -> DataFrame:
-    return broadcast_if_small(dims.where(F.col("dimension") == "hero")
+    return (dims.where(F.col("dimension") == "hero")
                               .select(F.col("key").alias("hero_key"), F.col("name").alias("hero_name")))
 
 
@@ -120,7 +119,7 @@ def latest_details(payloads: DataFrame) -> DataFrame:
     latest = (d.select("payload_id", "fetched_at", "match_id").groupBy("match_id")
               .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
               .select("payload_id"))
-    return d.join(broadcast_if_small(latest), "payload_id", "left_semi")
+    return d.join(latest, "payload_id", "left_semi")
 
 
 def detail_parties(details: DataFrame, entries: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def match_parties(details: DataFrame, entries: DataFrame, dims: DataFrame) -> Da
         F.lit("team").alias("kind"), F.col("tid").cast("string").alias("source_id"),
         F.col("tname").alias("name"), F.lit(None).cast("bigint").alias("tier"),
         F.lit(None).cast("string").alias("region"), "_o")
-    leagues = broadcast_if_small(dims.where(F.col("dimension") == "league").select(
+    leagues = (dims.where(F.col("dimension") == "league").select(
         F.col("key").alias("_lk"), F.col("name").alias("l_name"), F.col("tier").alias("l_tier"),
         F.col("region").alias("l_region")))
     lg = p.join(leagues, p.league_id == leagues._lk, "left")
@@ -211,7 +210,7 @@ def _players(details: DataFrame) -> DataFrame:
 
 
 def players(details: DataFrame, dims: DataFrame) -> DataFrame:
-    directory = broadcast_if_small(dims.where(F.col("dimension") == "player").select(
+    directory = (dims.where(F.col("dimension") == "player").select(
         F.col("key").alias("_acc"), F.col("name").alias("dir_name"), F.col("region").alias("dir_country")))
     pl = _players(details).select("match_id", "fetched_at", "payload_id", "pos",
                                   jnum(F.col("e"), "$.account_id").alias("account_id"),

@@ -37,9 +37,11 @@ def inner_elements(el: DataFrame, containers: DataFrame, cond: Column, cols: lis
     return x.join(containers, ["page_id", "cid"], "left_semi")
 
 
-def distinct_texts(pairs: Column) -> Column:
-    """Texts of an array of (node_id, text) structs, in node order, first occurrence of each."""
-    return F.array_distinct(F.transform(F.array_sort(F.coalesce(pairs, F.array())), lambda s: s["text"]))
+def distinct_teams(links: Column) -> Column:
+    """Texts of an array of (node_id, text, team) links in node order, one for each team."""
+    ordered = F.array_sort(F.coalesce(links, F.array()))
+    ids = F.transform(ordered, lambda s: s["team"])
+    return F.transform(F.filter(ordered, lambda s, i: F.array_position(ids, s["team"]) == i + 1), lambda s: s["text"])
 
 
 # ---------------------------------------------------------------- listing pages
@@ -59,12 +61,12 @@ def listing_matches(pp: ParsedPages) -> DataFrame:
     inner = inner_elements(el, rows.select("page_id", "cid"), (F.col("tag") == "a") & attr("href").isNotNull(),
                            [attr("href").alias("href"), "text"])
     per_row = inner.groupBy("page_id", "cid").agg(
-        F.collect_list(F.when(F.col("href").rlike(TEAM_LINK) & F.col("text").isNotNull(),
-                              F.struct("node_id", "text"))).alias("_teams"),
+        F.collect_list(F.when(F.col("href").rlike(TEAM_LINK) & F.col("text").isNotNull(), F.struct(
+            "node_id", "text", F.regexp_extract("href", TEAM_LINK, 1).alias("team")))).alias("_teams"),
         F.min_by("text", F.when(F.col("href").contains(LEAGUE_LINK), F.col("node_id"))).alias("tournament_name"))
     tr_text = el.select("page_id", F.col("node_id").alias("cid"), F.coalesce("text", F.lit("")).alias("row_text"))
     j = rows.join(per_row, ["page_id", "cid"], "left").join(tr_text, ["page_id", "cid"]).join(pages, "page_id")
-    teams = distinct_texts("_teams")
+    teams = distinct_teams("_teams")
     out = j.select(
         "source_id", F.get(teams, 0).alias("team_a_name"), F.get(teams, 1).alias("team_b_name"),
         "tournament_name", tag_region("row_text").alias("region"),
@@ -139,8 +141,8 @@ def match_pages(pp: ParsedPages) -> DataFrame:
     marks = el.where(((F.col("tag") == "a") & attr("href").rlike(TEAM_LINK)) | has_class("series")
                      | has_class("match-result"))
     per_page = marks.groupBy("page_id").agg(
-        F.collect_list(F.when(attr("href").rlike(TEAM_LINK) & F.col("text").isNotNull(),
-                              F.struct("node_id", "text"))).alias("_teams"),
+        F.collect_list(F.when(attr("href").rlike(TEAM_LINK) & F.col("text").isNotNull(), F.struct(
+            "node_id", "text", F.regexp_extract(attr("href"), TEAM_LINK, 1).alias("team")))).alias("_teams"),
         F.min_by("text", F.when(has_class("series"), F.col("node_id"))).alias("_series"),
         F.min_by(F.when(F.lower(F.coalesce(attr("class"), F.lit(""))).contains("radiant"), "radiant")
                  .when(F.lower(F.coalesce(attr("class"), F.lit(""))).contains("dire"), "dire")
@@ -149,7 +151,7 @@ def match_pages(pp: ParsedPages) -> DataFrame:
                  F.when(has_class("match-result"), F.col("node_id"))).alias("_result_side"))
     j = pages.join(per_page, "page_id", "left")
     text = F.coalesce(F.col("page_text"), F.lit(""))
-    teams = distinct_texts("_teams")
+    teams = distinct_teams("_teams")
     side_from_text = (F.when(text.rlike(r"(?i)Radiant\s+Victory"), "radiant")
                       .when(text.rlike(r"(?i)Dire\s+Victory"), "dire"))
     mega = r"(?i)(Radiant|Dire).{0,30}mega creeps"
@@ -183,7 +185,6 @@ def draft_headers(pp: ParsedPages) -> DataFrame:
 
 
 HERO_LINK = r"/heroes/([a-z0-9-]+)"
-PICKBAN_TEXT = r"(?:Pick|Ban)\s+([A-Z][A-Za-z' -]{2,})"
 SIDES = ("radiant", "dire")
 
 
@@ -234,7 +235,8 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
                                 [attr("href").alias("href")])
                  .groupBy("page_id", "cid").agg(F.min_by("href", "node_id").alias("_href")))
     from_link = F.initcap(F.translate(F.regexp_extract("_href", HERO_LINK, 1), "-", " "))
-    from_text = clean_text(F.regexp_extract(F.coalesce("text", F.lit("")), PICKBAN_TEXT, 1))
+    from_text = F.when(F.lower(F.substring_index("text", " ", 1)) == F.col("action"),
+                       clean_text(F.substr("text", F.length("action") + 1)))
     hero = F.coalesce("_img", F.nullif(from_link, F.lit("")), from_text)
     rows = (nodes.join(img_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")
             .join(link_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")

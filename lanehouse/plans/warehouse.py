@@ -248,7 +248,7 @@ def publish_snapshot(spark: SparkSession, matches: DataFrame, folder: str,
     counts = {
         "parquet": spark.read.parquet(f"{base}/data.parquet").count(),
         "json": spark.read.json(f"{base}/data.json").count(),
-        "csv": spark.read.option("header", "true").csv(f"{base}/data.csv").count(),
+        "csv": spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{base}/data.csv").count(),
     }
     bad = {k: n for k, n in counts.items() if n != record_count}
     if bad:

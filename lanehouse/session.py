@@ -27,7 +27,9 @@ def build_session(master: str = "local[*]", app: str = "lanehouse",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC: every date the jobs derive is a UTC calendar day."""
+    """Pin the session to UTC, as every date the jobs derive is a UTC calendar day, and let JSON objects
+    repeat a key (the last one counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
@@ -44,7 +46,6 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session: its own disk is the shared folder.
         base = tempfile.mkdtemp(prefix="lanehouse-shared-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 

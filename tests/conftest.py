@@ -11,7 +11,6 @@ def spark():
     s = build_session("local[8]", "lanehouse-tests", 8)
     if not s.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="lanehouse-ckpt-")
-        s.conf.set("spark.checkpoint.dir", folder)
         s.sparkContext.setCheckpointDir(folder)
     s.sparkContext.setLogLevel("ERROR")
     yield s
