@@ -244,10 +244,13 @@ def load_api(spark: SparkSession, payloads: DataFrame, state: State, batch: Ware
     batch.side_output("quarantine_api_payloads", p.where(F.col("reject_reason").isNotNull())
                       .select("payload_id", "endpoint", "endpoint_kind", "reject_reason", "fetched_at"))
     details, entries, dims = api.latest_details(p), api.list_entries(p), api.dimensions(p)
+    parties = api.match_parties(details, entries, dims)
+    # Teams named by matches come first: a team's own payload knows more.
+    named = parties.where(F.col("kind") == "team").select("source_id", "name")
+    merge_into(spark, batch, state, report, "teams", _with_source(named, API, 0))
     teams = api.api_teams(p).withColumn("source", F.lit(API)).withColumn(
         "_order", F.struct("fetched_at", "payload_id")).drop("fetched_at", "payload_id")
     merge_into(spark, batch, state, report, "teams", teams.select("source", "source_id", "name", "rating", "_order"))
-    parties = api.match_parties(details, entries, dims)
     tours = parties.where(F.col("kind") == "tournament").drop("kind")
     merge_into(spark, batch, state, report, "tournaments", _with_source(tours, API, 0))
     players = api.players(details, dims)
@@ -256,7 +259,8 @@ def load_api(spark: SparkSession, payloads: DataFrame, state: State, batch: Ware
     stored_matches = merge_into(spark, batch, state, report, "matches", incoming_matches,
                                 merge=merges.merge_matches)
     games_in = api.matches_games(details, entries)
-    stored_games = merge_into(spark, batch, state, report, "games", games_in, merge=merges.merge_games)
+    stored_games = merge_into(spark, batch, state, report, "games", games_in,
+                              merge=lambda stored, new: merges.merge_games(stored, new, stored_matches))
     merge_into(spark, batch, state, report, "drafts", _with_source(api.drafts(details, dims), API, 0))
     stats_in = api.player_stats(details, dims)
 
@@ -274,7 +278,6 @@ def load_api(spark: SparkSession, payloads: DataFrame, state: State, batch: Ware
     # The resume cursor of the list walk: the lowest match id seen in this load.
     cursor = entries.agg(F.min("match_id").alias("value"))
     batch.side_output("api_cursor", cursor)
-    del stored_matches
     return state
 
 

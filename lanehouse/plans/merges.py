@@ -106,8 +106,9 @@ def merge_api_matches_job(spark: SparkSession, root: str) -> DataFrame:
 GAME_FILL = ["winning_side", "duration_seconds", "patch_version", "radiant_gold_adv", "radiant_xp_adv"]
 
 
-def merge_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Link by api_match_id first, else by trimmed source_id; game_number is set only on insert."""
+def merge_games(stored: DataFrame, incoming: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Link by api_match_id first, else by trimmed source_id; game_number is set only on insert, as is
+    the match the game belongs to, if ``matches`` are given."""
     inc = incoming.select(strip_ws("source_id").alias("_sid"),
                           strip_ws("source_id").try_cast("bigint").alias("_mid"),
                           "winning_side", "duration_seconds", F.col("patch").cast("string").alias("patch_version"),
@@ -121,9 +122,15 @@ def merge_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     updates = collapse_updates(links.withColumn("_by_mid", F.col("_t_mid").isNotNull()), "_target", GAME_FILL,
                                ["_by_mid", "fetched_at", "payload_id"], last=True)
     updated = apply_updates(stored, updates, "_target", GAME_FILL)
-    new = (j.where(F.col("_target").isNull())
+    fresh = j.where(F.col("_target").isNull())
+    if matches is None:
+        fresh = fresh.withColumn("match_id", F.lit(None).cast("bigint"))
+    else:
+        owner = best_stored_by(matches, strip_ws("source_id"), "_sid").withColumnRenamed("_target", "match_id")
+        fresh = fresh.join(owner, "_sid", "left")
+    new = (fresh
            .select(hashed_id(F.lit(API), "_sid").alias("id"), F.lit(API).alias("source"),
-                   F.col("_sid").alias("source_id"), F.lit(1).cast("bigint").alias("game_number"),
+                   F.col("_sid").alias("source_id"), "match_id", F.lit(1).cast("bigint").alias("game_number"),
                    F.col("_mid").alias("api_match_id"), *GAME_FILL,
                    F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at")))
     return updated.unionByName(conform_to(new, stored))

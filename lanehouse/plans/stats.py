@@ -207,7 +207,8 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
     """Ordered picks and bans of each match page.
 
     The page repeats the draft in responsive copies: blocks with the same hero set are dropped,
-    the first distinct block is the Radiant side and the second the Dire side. Within a game a
+    the first distinct block is the Radiant side and the second the Dire side; picks of any further
+    block stay without a side. Within a game a
     (action, hero) pair counts once; the sequence numbers the kept rows in page order.
     """
     pages = _match_pages(pp).select("page_id", "source_id")
@@ -221,8 +222,9 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
                        .groupBy("page_id", F.coalesce("hero_set", F.array()).alias("hero_set"))
                        .agg(F.min("cid").alias("cid")))
     side_no = F.row_number().over(Window.partitionBy("page_id").orderBy("cid"))
-    kept = distinct_blocks.select("page_id", "cid", side_no.alias("_n")).where(F.col("_n") <= 2).select(
-        "page_id", F.col("cid").alias("block_id"), F.when(F.col("_n") == 1, "radiant").otherwise("dire").alias("side"))
+    kept = distinct_blocks.select("page_id", "cid", side_no.alias("_n")).select(
+        "page_id", F.col("cid").alias("block_id"),
+        F.when(F.col("_n") == 1, "radiant").when(F.col("_n") == 2, "dire").alias("side"))
     nodes = el.where((F.col("tag") == "div") & (has_class("pick") | has_class("ban"))).select(
         "page_id", "node_id", "attrs", "text", F.when(has_class("pick"), "pick").otherwise("ban").alias("action"),
         F.explode("ancestors").alias("block_id"))
@@ -254,7 +256,8 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
         F.col("source_id").alias("game_source_id"),
         stable_id(F.lit(ids.STATS_DRAFT), "source_id").alias("draft_source_id"),
         "sequence_index", _phase(F.col("sequence_index")).alias("phase"), "action", "side",
-        F.when(F.col("side") == "radiant", F.col("team_a_name")).otherwise(F.col("team_b_name")).alias("team_name"),
+        F.when(F.col("side") == "radiant", F.col("team_a_name"))
+        .when(F.col("side") == "dire", F.col("team_b_name")).alias("team_name"),
         "hero_name",
         (is_pick & (F.col("sequence_index") == 1)).alias("is_first_pick"),
         (is_pick & (F.col("sequence_index") > 1)).alias("is_counter_pick"),
