@@ -47,7 +47,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np
 
 
 def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
-    """All anchors, packed by bucket."""
+    """All anchors of ``print, text`` rows, packed by bucket."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +70,7 @@ def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every document, the places of its anchors that another document has too."""
+    """For every text, the places of its anchors that another text has too."""
     bucket, held = None, []
 
     def close() -> pa.RecordBatch:
@@ -84,7 +84,7 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         order = np.argsort(owner, kind="stable")
         names, first = np.unique(owner[order], return_index=True)
         return pa.RecordBatch.from_arrays([pa.array(names), pa.array([p.tobytes() for p in np.split(place[order], first[1:])] if len(names) else [], pa.binary())],
-                                          names=["doc_id", "places"])
+                                          names=["print", "places"])
 
     for batch in batches:
         for k, low, place, steps, owners in zip(*(c.to_pylist() for c in batch.columns)):
@@ -189,10 +189,16 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     named = docs.where("doc_id is not null and text is not null")
     size = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(8, math.ceil(size / 18 / BUCKET_ANCHORS * 4))
-    shared = checkpointed(spark, _anchor_blocks(named, buckets).repartition(F.col("bucket")).sortWithinPartitions("bucket")
-                          .mapInArrow(_shared_anchors, "doc_id long, places binary"), "shared-anchors")
+    # Copies of a whole text are settled by their digest; only the first of them takes part below.
+    marks = checkpointed(spark, named.select("doc_id", F.xxhash64("text").alias("print"), F.sha2("text", 256).alias("digest"),
+                                             F.octet_length("text").cast("long").alias("size")), "text-digests")
+    firsts = marks.groupBy("print", "digest").agg(F.min("doc_id").alias("first_id"))
+    copies = (marks.join(firsts, ["print", "digest"]).where((F.col("doc_id") > F.col("first_id")) & (F.col("size") >= PASSAGE))
+              .select(F.col("doc_id").alias("key"), F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))).alias("spans")))
+    shared = checkpointed(spark, _anchor_blocks(named.select(F.xxhash64("text").alias("print"), "text"), buckets).repartition(F.col("bucket")).sortWithinPartitions("bucket")
+                          .mapInArrow(_shared_anchors, "print long, places binary"), "shared-anchors")
     texts = docs.select(F.coalesce("doc_id", F.lit(-1).cast("long")).alias("key"), "doc_id", "text")
-    wanted = shared.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("places").alias("places"))
+    wanted = shared.join(firsts, "print").groupBy(F.col("first_id").alias("key")).agg(F.collect_list("places").alias("places"))
     around = (wanted.join(texts, "key").select("doc_id", "places", "text")
               .mapInArrow(_contexts, "doc_id long, start long, inner int, context binary")
               .withColumn("context_id", F.unhex(F.md5(F.concat("context", F.encode(F.col("inner").cast("string"), "utf-8"))))))
@@ -203,7 +209,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
              .select("doc_id", "start", F.explode("runs").alias("r")).where("r.first < doc_id")
              .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct((F.col("start") + F.col("r.low")).alias("a"),
                                                                               (F.col("start") + F.col("r.high") + PASSAGE).alias("b"))).alias("spans")))
-    return (texts.join(spans, "key", "left").select("doc_id", "text", "spans")
+    return (texts.join(spans.union(copies), "key", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, kept_sha256 string"))
 
 
