@@ -15,7 +15,7 @@ from lanehouse.llm.bytehash import ASCII_LOWER, RangeHasher, row_chunks, text_bu
 from lanehouse.session import prepare
 
 #: Labelled documents the text classifier is fitted on, and the characters read of each.
-TRAIN_DOCS, TRAIN_CHARS = 8000, 20000
+TRAIN_DOCS, TRAIN_CHARS = 6000, 10000
 FEATURE_BITS = 18
 #: Documents of the sample that must hold a word before it counts.
 MIN_DOCS = 5
@@ -71,7 +71,11 @@ class TextClassifier:
 
 def fit(texts: list[str], good: np.ndarray, harmful: np.ndarray, rounds: int = 150) -> TextClassifier:
     data, ends = text_buffer(pa.array(texts, pa.large_string()))
-    slot, row, form = text_features(data, ends) if texts else (np.zeros(0, int), np.zeros(0, int), np.zeros((0, FORMS)))
+    parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros((0, FORMS)))]
+    for a, b in row_chunks(ends):
+        slot, row, form = text_features(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a])
+        parts.append((slot.astype(np.int32), (row + a).astype(np.int32), form))
+    slot, row, form = (np.concatenate(c) for c in zip(*parts))
     held = np.bincount(slot, minlength=1 << FEATURE_BITS)
     model = TextClassifier(np.zeros((1 << FEATURE_BITS, 2), np.float32), np.zeros((FORMS, 2)), np.zeros(2))
     for j, truth in enumerate((good, harmful)):
