@@ -119,6 +119,17 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert got == {1: f"first\n{line}", 2: "second\n\n", 3: "", 4: None, 5: ""}
 
 
+def test_lines_with_a_common_opening_are_compared_whole(spark):
+    """Addresses, unspaced text and table rows; only the last line nearly repeats another."""
+    kept = ["https://example.org/reports/2023/annual.html", "https://example.org/about/team/contact.html",
+            "本文件介绍了系统的安装步骤以及常见问题的解决办法", "本文件介绍了系统的安全策略并列出所有管理员的职责范围",
+            "2023-01-05\tnorth\t17\tapples\tcrate", "2023-01-05\tsouth\t4\tmilk and honey\tbottle",
+            "https://example.org/archive/" + "".join(f"{i:02d}-part/" for i in range(30))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*kept, kept[-1] + "x"])], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(spark, docs).collect()}
+    assert got == dict(enumerate([*kept, ""]))
+
+
 def test_mix_meets_targets():
     cells = np.random.default_rng(2).random((4, 3, 2)) * 1000
     targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.7, 0.3])]
