@@ -130,6 +130,17 @@ def test_lines_with_a_common_opening_are_compared_whole(spark):
     assert got == dict(enumerate([*kept, ""]))
 
 
+def test_every_line_of_a_band_meets_its_near_copy(spark):
+    """Many lines share most of their words, so that the bands' ends are seldom the near copies."""
+    rng = random.Random(8)
+    opening = prose(rng, 30)
+    first = [f"{opening} {prose(rng, 20)}" for _ in range(1500)]
+    rows = [(i, t) for i, t in enumerate([*first, *(f"{t} z" for t in first)])]
+    got = lines.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("text <> ''")
+    left = {r["doc_id"] for r in got.collect()}
+    assert set(range(1500)) <= left and len(left) <= 1502
+
+
 def test_mix_meets_targets():
     cells = np.random.default_rng(2).random((4, 3, 2)) * 1000
     targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.7, 0.3])]
