@@ -15,6 +15,9 @@ TEMPER = 0.9
 #: Sweeps over all marginals end when no share is further than this from its target.
 TOLERANCE = 1e-9
 MAX_SWEEPS = 1000
+#: Share of the mix that may be missing where documents are too rare for their target. Without it, one
+#: document of a rare value would set how much of all others is kept.
+MISSING = 0.01
 
 
 def rake(cells: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
@@ -42,22 +45,29 @@ def rake(cells: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
     return fitted
 
 
-def inclusion(cells: np.ndarray, fitted: np.ndarray, token_share: float | None = None) -> np.ndarray:
+def inclusion(cells: np.ndarray, fitted: np.ndarray, token_share: float | None = None, missing: float = 0.0) -> np.ndarray:
     """Probability with which a document of each cell is kept.
 
-    Proportional to fitted over present tokens. Without ``token_share`` the largest is 1, so the target
-    shares are met exactly and as many tokens as possible stay. With it, that share of all tokens is
-    kept: the scale is found by bisection, and cells that would need copies stay at 1.
+    Proportional to fitted over present tokens, but at most 1. As many tokens as possible stay while cells
+    that would need copies lack no more than the share ``missing`` of the mix; with 0 the target shares are
+    met exactly. With ``token_share``, that share of all tokens is kept instead. The scale is found by
+    bisection.
     """
     ratio = np.divide(fitted, cells, out=np.zeros_like(fitted), where=cells > 0)
     if not ratio.any():
         return ratio
-    if token_share is None:
+    if token_share is None and not missing:
         return ratio / ratio.max()
+    wanted = ratio * cells
+
+    def small(scale: float) -> bool:
+        kept = (np.minimum(1, ratio * scale) * cells).sum()
+        return kept < token_share * cells.sum() if token_share is not None else kept >= (1 - missing) * scale * wanted.sum()
+
     low, high = 0.0, 1.0 / ratio[ratio > 0].min()
     for _ in range(200):
         scale = (low + high) / 2
-        low, high = (scale, high) if (np.minimum(1, ratio * scale) * cells).sum() < token_share * cells.sum() else (low, scale)
+        low, high = (scale, high) if small(scale) else (low, scale)
     return np.minimum(1, ratio * high)
 
 
@@ -81,7 +91,8 @@ def mix_to_targets(docs: DataFrame, marginals: Mapping[str, Column], targets: Ma
     marginal without targets gets its natural shares flattened by ``TEMPER``. Values absent from given
     targets count together under the null value, whose target is 0 unless given. The tokens of every
     combination of values are counted over all documents in Spark; only these counts, at most the
-    product of the numbers of values, reach the driver for the fitting.
+    product of the numbers of values, reach the driver for the fitting. Values too rare for their target
+    are kept whole; at most the share ``MISSING`` of the mix is lacking for them.
 
     Returns the kept rows with ``keep_probability`` added (an existing column of that name is replaced).
     A row is drawn by a hash of ``doc_id`` and text, so reruns agree and equal rows stay or go together.
@@ -105,7 +116,7 @@ def mix_to_targets(docs: DataFrame, marginals: Mapping[str, Column], targets: Ma
         natural = cells.sum(axis=tuple(i for i in range(cells.ndim) if i != axis)) / max(cells.sum(), 1)
         given = (targets or {}).get(name)
         wanted.append(np.array([given.get(v, 0.0) for v in values[axis]]) if given else natural**TEMPER * (natural > 0))
-    keep = inclusion(cells, rake(cells, wanted), token_share) if rows else cells
+    keep = inclusion(cells, rake(cells, wanted), token_share, MISSING) if rows else cells
     table = [(*(v[i] for v, i in zip(values, at)), float(p)) for at, p in np.ndenumerate(keep)] if rows else []
     schema = ", ".join(f"_m{i} string" for i in range(len(names))) + ", keep_probability double"
     chances = F.broadcast(docs.sparkSession.createDataFrame(table, schema))

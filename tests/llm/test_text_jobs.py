@@ -152,6 +152,18 @@ def test_mix_meets_targets():
     assert np.isclose((mixing.inclusion(cells, fitted, 0.5) * cells).sum(), cells.sum() / 2)
 
 
+def test_one_odd_document_hardly_changes_the_mix(spark):
+    text = "word " * 100
+    rows = [(i, text, f"s{min(i % 10, 5)}", "en" if i % 3 else "de") for i in range(6000)]
+    kept = []
+    for extra in ([], [(6000, "word", "s1", "rare")]):
+        docs = spark.createDataFrame(rows + extra, "doc_id long, text string, source string, lang string")
+        got = mixing.mix_to_targets(docs, {"source": F.col("source"), "language": F.col("lang")}).collect()
+        assert all(r["keep_probability"] > 0.999 for r in got if r["lang"] == "rare") and len({r["lang"] for r in got}) == 2 + len(extra)
+        kept.append(len(got))
+    assert kept[0] > 4500 and abs(kept[1] - kept[0]) < 60
+
+
 def test_mix_of_odd_rows(spark, docs):
     assert mixing.mix_to_targets(docs.where("false"), mixing.standard_marginals()).count() == 0
     rows = mixing.mix_to_targets(docs, {"source": F.col("source")}, {"source": {"s0": 1.0}}).collect()
