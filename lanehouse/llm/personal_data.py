@@ -31,6 +31,9 @@ LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\[at\]|\(at\)|@) ?[A-Za-z0
 HINTS = {"phone": 1, "tel": 1, "call": 1, "fax": 1, "mobile": 1, "mail": 2, "email": 2, "contact": 2, "card": 3, "visa": 3,
          "account": 3, "ip": 4, "host": 4, "server": 4, "order": 5, "id": 5, "isbn": 5, "no": 5}
 
+#: Context words of numbers that are no personal data.
+HARMLESS = {"order", "id", "isbn", "no", "version", "date", "page", "invoice"}
+
 Span = tuple[str, int, int]
 
 
@@ -89,7 +92,59 @@ def features(text: str, span: Span) -> list[float]:
     return [KINDS.index(kind), b - a, sum(map(len, groups)), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
             sum(c in " ().-" for c in inner), inner.count("."), inner.count("("), float(kind == "card" and luhn(_digits(inner))),
             max((HINTS.get(w, 0) for w in before[-3:]), default=0), edge(text[a - 1:a] if a else ""), edge(text[b:b + 1]),
-            sum(c.isalpha() for c in inner)]
+            sum(c.isalpha() for c in inner), inner.count("["), inner.count(". ")]
+
+
+def disguises(kind: str, value: str) -> list[str]:
+    """Other common ways to write a known address or number, which no fixed format covers."""
+    if kind == "email":
+        name, _, host = value.rpartition("@")
+        return [f"{name}{at}{host.replace('.', dot)}" for at, dot in ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."), (" [at] ", "."))]
+    d = _digits(value)
+    if kind == "card":
+        return [mark.join(d[i:i + 4] for i in range(0, len(d), 4)) for mark in (".", " - ", "  ")]
+    if kind == "phone":
+        area, front, back = d[-10:-7], d[-7:-4], d[-4:]
+        return [f"({area}) {front}-{back}", f"({area}){front}-{back}", *(mark.join((area, front, back)) for mark in "-. "), *([f"{d[:-10]} ({area}) {front}-{back}"] if d[:-10] else [])]
+    return []
+
+
+def harmless(value: str) -> list[str]:
+    """Dates, book and order numbers, amounts, series and prose, with the digits of a known address or number."""
+    d = (_digits(value) + "2718281828459")[:13]
+    n, month, day = int(d[:2]), int(d[2:4]) % 12 + 1, int(d[4:6]) % 28 + 1
+    return [f"{1950 + n}-{month:02d}-{day:02d} {n % 24:02d}", f"{day:02d}.{month:02d}.{1950 + n}", f"{1950 + n}{month:02d}{day:02d}", f"ISBN 978-{d[0]}-{d[1:3]}-{d[3:9]}-{d[9]}",
+            f"order {d[:9]}", f"order {d[:3]}-{d[3:10]}", f"{n % 9 + 1}.{d[2:5]}.{d[5:8]}.000", " ".join(str(n + i) for i in range(8)), f"{n} @ {month}.{day:02d}", f"meet @ noon. Then {n}"]
+
+
+def _refuted(text: str, span: Span) -> bool:
+    """Whether a number is part of a longer word, follows a word for other numbers, or is a series."""
+    _, a, b = span
+    groups = [int(g) for g in re.findall(r"[0-9]+", text[a:b])]
+    before = re.findall(r"[a-z]+", text[max(0, a - 24):a].lower())
+    return (text[a - 1:a].isalnum() and a > 0 or text[b:b + 1].isalnum() or bool(HARMLESS & set(before[-1:]))
+            or len(groups) > 2 and len({y - x for x, y in zip(groups, groups[1:])}) == 1)
+
+
+def examples(text: str) -> Iterator[tuple[list[float], bool, str]]:
+    """Features, truth and kind of candidates whose truth is known without their own format.
+
+    Known spans are written in other ways, in their place in the text; harmless values take their place too.
+    """
+    sure = fixed_formats(text)
+    taken = sorted((a, b) for _, a, b in sure)
+    for span in candidates(text):
+        if not _overlaps(taken, span) and _refuted(text, span):
+            yield features(text, span), False, span[0]
+    for kind, a, b in sure:
+        before, after = text[max(0, a - 30):a], text[b:b + 30]
+        for value, true in [*((v, True) for v in disguises(kind, text[a:b])), *((v, False) for v in harmless(text[a:b]))]:
+            changed, end = before + value + after, len(before) + len(value)
+            for span in candidates(changed):
+                if span[1] < end and span[2] > len(before):
+                    whole = abs(span[1] - len(before)) <= 1 and abs(span[2] - end) <= 1
+                    if whole or not true:
+                        yield features(changed, span), true and span[0] == kind, span[0]
 
 
 @dataclass
@@ -133,24 +188,25 @@ def _grow(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int):
 
 
 def fit(texts: list[str], rounds: int = 30, limit: int = 12000) -> Trees:
-    """Learn from candidates that the fixed formats confirm or refute.
+    """Learn from known spans in disguise and from harmless values.
 
-    A candidate is right if a fixed format of its kind covers it. A fifth of the sample is held out to
-    set each kind's threshold at ``PRECISION``; a kind that never reaches it adds nothing.
+    A fifth of the texts is held out to set each kind's threshold at ``PRECISION``; a kind that never
+    reaches it adds nothing.
     """
-    x, y, kinds = [], [], []
+    x, y, kinds, held = [], [], [], []
+    rng = np.random.default_rng(5)
     for text in texts:
-        sure = fixed_formats(text)
-        for span in candidates(text):
-            x.append(features(text, span))
-            y.append(any(k == span[0] and a <= span[1] + 1 and b >= span[2] for k, a, b in sure))
-            kinds.append(span[0])
+        apart = rng.random() < 0.2
+        for row, true, kind in examples(text):
+            x.append(row)
+            y.append(true)
+            kinds.append(kind)
+            held.append(apart)
         if len(x) >= limit:
             break
-    if not any(y):
+    x, y, kinds, held = np.array(x, float), np.array(y, float), np.array(kinds), np.array(held, bool)
+    if not y[~held].any():
         return Trees()
-    x, y, kinds = np.array(x, float), np.array(y, float), np.array(kinds)
-    held = np.random.default_rng(5).random(len(y)) < 0.2
     share = np.clip(y[~held].mean(), 0.01, 0.99)
     model = Trees(bias=float(np.log(share / (1 - share))))
     raw = np.full((~held).sum(), model.bias)

@@ -189,6 +189,20 @@ def test_personal_data_spans():
     assert personal_data.fit([]).threshold == {}
 
 
+def test_disguised_personal_data_is_found():
+    """All names, addresses and numbers are made up for the test."""
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    known = lambda: f"({digits(3)}) {digits(3)}-{digits(4)} {prose(rng, 9)} +1 ({digits(3)}) {digits(3)}-{digits(4)} {prose(rng, 9)} {prose(rng, 1)}.{prose(rng, 1)}@{prose(rng, 1)}.example {prose(rng, 5)}"
+    model = personal_data.fit([known() for _ in range(400)])
+    for kind, value in [("phone", "(555) 123-4567"), ("phone", "555-987-6543"), ("email", "jo.doe [at] host [dot] com"), ("email", "mia(at)mail.example")]:
+        text = f"{prose(rng, 6)} {value} {prose(rng, 6)}"
+        sure, found = personal_data.find(text, model)
+        assert not sure and [(k, text[a:b]) for k, a, b in found] == [(kind, value)]
+    for value in ("ISBN 978-3-16-148410-0", "2023-01-05 12:30", "order 123456789", "10 11 12 13 14 15", "a1234567890b", "1.250.000"):
+        assert personal_data.find(f"{prose(rng, 6)} {value} {prose(rng, 6)}", model)[1] == [], value
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>" + "word " * 50 + str(i % 30) for i in range(90)] + [None, "", "small", "small", "é" * 60]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://h.example/é/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
