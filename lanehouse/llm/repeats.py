@@ -18,7 +18,8 @@ from lanehouse.session import checkpointed, prepare
 PASSAGE, ANCHOR = 50, 16
 #: Anchors in reach of one passage.
 REACH = PASSAGE - ANCHOR + 1
-#: Anchors that one task sorts at a time, and contexts whose suffixes it sorts at a time.
+#: Anchors that one task sorts at a time, and contexts whose suffixes it sorts at a time. The passages of
+#: an anchor with more contexts are dealt over all tasks.
 BUCKET_ANCHORS, SORTED_CONTEXTS = 4_000_000, 20_000
 
 
@@ -159,6 +160,16 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close(held)
 
 
+def _runs_by_passage(contexts: DataFrame) -> DataFrame:
+    """What ``_resolve`` gives, with one row for each passage: no task needs all contexts of an anchor."""
+    low, high = F.greatest(F.lit(0), F.col("inner") + (ANCHOR - PASSAGE)), F.least("inner", F.octet_length("context") - PASSAGE)
+    passages = (contexts.where(low <= high).select("context_id", "context", "owner", F.explode(F.sequence(low, high)).alias("at"))
+                .select("context_id", "owner", "at", F.substring("context", F.col("at") + 1, F.lit(PASSAGE)).alias("passage")))
+    least = passages.groupBy("passage").agg(F.min("owner").alias("first"))
+    return (passages.join(least, "passage").groupBy("context_id")
+            .agg(F.collect_list(F.struct(F.col("at").alias("low"), F.col("at").alias("high"), "first")).alias("runs")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -182,8 +193,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
 
     A byte goes if it lies in a 50-byte passage that also starts in a document with a smaller id, judged
     on the whole input. Anchors shared by several documents are found first; only the bytes around them
-    are sorted as suffixes, each distinct surrounding once, with its least document. Null texts are
-    empty. Rows without an id keep their text and take nothing from others.
+    are sorted as suffixes, each distinct surrounding once, with its least document. Passages around an
+    anchor with very many surroundings are compared as rows instead. Null texts are empty. Rows without an id keep their text and take nothing from others.
     """
     docs = docs.select("doc_id", "text")
     named = docs.where("doc_id is not null and text is not null")
@@ -204,7 +215,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
               .withColumn("context_id", F.unhex(F.md5(F.concat("context", F.encode(F.col("inner").cast("string"), "utf-8"))))))
     distinct = around.groupBy("context_id", "inner", "context").agg(F.min("doc_id").alias("owner"))
     keyed = distinct.select(F.xxhash64(F.substring("context", F.col("inner") + 1, F.lit(ANCHOR))).alias("anchor"), "context_id", "inner", "context", "owner")
-    runs = keyed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve, "context_id binary, runs array<struct<low:int,high:int,first:long>>")
+    keyed = checkpointed(spark, keyed, "contexts")
+    # At most one anchor for every SORTED_CONTEXTS contexts, so this table is small.
+    crowded = F.broadcast(keyed.groupBy("anchor").count().where(F.col("count") > SORTED_CONTEXTS).select("anchor"))
+    runs = keyed.join(crowded, "anchor", "left_anti").select(*keyed.columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve, "context_id binary, runs array<struct<low:int,high:int,first:long>>")
+    runs = runs.union(_runs_by_passage(keyed.join(crowded, "anchor", "left_semi")))
     spans = (around.select("context_id", "doc_id", "start").join(runs, "context_id")
              .select("doc_id", "start", F.explode("runs").alias("r")).where("r.first < doc_id")
              .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct((F.col("start") + F.col("r.low")).alias("a"),

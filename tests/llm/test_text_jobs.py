@@ -91,6 +91,24 @@ def test_repeated_passages_equal_all_windows(spark, docs, texts):
     assert got == want
 
 
+def test_crowded_anchors_are_not_sorted_in_one_task(spark, monkeypatch):
+    """A short line that all documents share, between texts of their own and some shared ones."""
+    rng, resolve, limit = random.Random(6), repeats._resolve, 4
+
+    def bounded(batches):
+        batches = list(batches)
+        anchors = [a for b in batches for a in b.column(0).to_pylist()]
+        assert all(anchors.count(a) <= limit for a in set(anchors))
+        yield from resolve(iter(batches))
+
+    monkeypatch.setattr(repeats, "SORTED_CONTEXTS", limit)
+    monkeypatch.setattr(repeats, "_resolve", bounded)
+    ends = [prose(rng, 12) for _ in range(8)]
+    texts = [f"{prose(rng, 12)}\nall rights reserved by the owners\n{rng.choice(ends)} {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i * 3 + 1, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    test_repeated_passages_equal_all_windows(spark, docs, texts)
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(4, 8))
