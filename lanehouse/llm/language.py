@@ -26,10 +26,29 @@ IS_LETTER = np.zeros(256, dtype=bool)
 IS_LETTER[65:91] = IS_LETTER[97:123] = IS_LETTER[128:] = True
 
 
+def _split_unspaced(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with every character of a script without spaces as a word of its own.
+
+    These are Thai, Lao, Burmese, Khmer, kana and Chinese characters, told by their first two UTF-8 bytes.
+    """
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    unspaced = (((first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)) | ((first == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F)))
+                | ((first >= 0xE3) & (first <= 0xE9)) | ((first == 0xF0) & (second >= 0xA0)))
+    at = lead[unspaced]
+    if not len(at):
+        return start, end, row
+    after = at + np.where(data[at] == 0xF0, 4, 3)
+    inside = after < end[np.searchsorted(start, at, side="right") - 1]
+    cut = np.unique(np.concatenate([start, at, after[inside]]))
+    word = np.searchsorted(start, cut, side="right") - 1
+    return cut, np.minimum(np.r_[cut[1:], len(data)], end[word]), row[word]
+
+
 def word_features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of every word (affixes, an inner n-gram, the whole word last) and the word's row."""
     data = ASCII_LOWER[data]
-    start, end, row = words(data, ends, IS_LETTER)
+    start, end, row = _split_unspaced(data, *words(data, ends, IS_LETTER))
     if not len(start):
         return np.zeros((0, 6), dtype=np.int64), row
     hashes = RangeHasher(data)
@@ -121,36 +140,41 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str], rounds: int = 50, seed: int = 7) -> LanguageModel:
     """Maximum likelihood by adaptive gradient steps.
 
-    Training sequences splice fragments of several documents, so that the transitions between
+    Training sequences splice fragments of several documents, short ones whole, so that the transitions between
     languages inside one text are learned as well as the words.
     """
-    languages = sorted(set(labels))
-    k, length = max(len(languages), 1), 48
-    weights, moves = np.zeros((1 << FEATURE_BITS, k)), np.zeros((k, k))
     data, ends = text_buffer(pa.array(texts, pa.large_string()))
     slots, row = word_features(data, ends)
-    if len(languages) < 2 or len(row) < length:
+    languages = sorted({labels[i] for i in np.unique(row)})
+    k = max(len(languages), 1)
+    weights, moves = np.zeros((1 << FEATURE_BITS, k)), np.zeros((k, k))
+    if len(languages) < 2:
         return LanguageModel(languages, weights.astype(np.float32), moves)
     known = np.bincount(slots[:, -1], minlength=1 << FEATURE_BITS) >= LEXICON_COUNT
-    truth = np.array([languages.index(x) for x in labels])[row]
+    number = {x: i for i, x in enumerate(languages)}
+    truth = np.array([number.get(x, 0) for x in labels])[row]
     rng = np.random.default_rng(seed)
     fragment = 16
     # The same share of every language, whatever its share of the sample.
-    starts = np.arange(0, len(row) - fragment, fragment)
-    starts = starts[row[starts] == row[starts + fragment - 1]]
-    by_language = [starts[truth[starts] == j] for j in range(k)]
-    by_language = [x for x in by_language if len(x)]
+    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+    size = np.diff(np.r_[first, len(row)])
+    starts = np.flatnonzero((np.arange(len(row)) - np.repeat(first, size)) % fragment == 0)
+    stops = np.minimum(starts + fragment, np.repeat(first + size, size)[starts])
+    by_language = [np.flatnonzero(truth[starts] == j) for j in range(k)]
     pick = np.concatenate([rng.choice(x, 1000) for x in by_language])
     follow = np.where(rng.random(len(pick)) < 0.9, pick, rng.permutation(pick))
     last = np.where(rng.random(len(pick)) < 0.9, follow, rng.permutation(pick))
-    at = np.concatenate([p[:, None] + np.arange(fragment) for p in (pick, follow, last)], axis=1)
+    at = np.concatenate([starts[p][:, None] + np.arange(fragment) for p in (pick, follow, last)], axis=1)
+    real = at < np.concatenate([np.repeat(stops[p][:, None], fragment, axis=1) for p in (pick, follow, last)], axis=1)
+    # The words of short fragments move together; the padding comes last.
+    order = np.argsort(~real, axis=1, kind="stable")
+    at, real = np.minimum(np.take_along_axis(at, order, axis=1), len(row) - 1), np.take_along_axis(real, order, axis=1)
     x, y = slots[at], truth[at]
-    use = np.ones(x.shape, dtype=bool)
-    use[:, :, -1] = known[x[:, :, -1]]
-    real = np.ones(y.shape, dtype=bool)
+    use = np.repeat(real[:, :, None], x.shape[2], axis=2)
+    use[:, :, -1] &= known[x[:, :, -1]]
     target = np.eye(k)[y]
     seen_moves = np.zeros((k, k))
-    np.add.at(seen_moves, (y[:, :-1].ravel(), y[:, 1:].ravel()), 1)
+    np.add.at(seen_moves, (y[:, :-1][real[:, 1:]], y[:, 1:][real[:, 1:]]), 1)
     sum_w, sum_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
     flat, kept = x[use], np.repeat(np.arange(y.size), use.reshape(y.size, -1).sum(axis=1))
     for _ in range(rounds):
@@ -163,7 +187,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 50, seed: int = 7) ->
         g = (seen_moves - expected) / len(y) - 1e-3 * moves
         sum_m += g**2
         moves += 0.1 * g / np.sqrt(sum_m)
-    weights[~known & (np.bincount(x[:, :, :-1].ravel(), minlength=1 << FEATURE_BITS) == 0)] = 0
+    weights[~known & (np.bincount(x[:, :, :-1][real].ravel(), minlength=1 << FEATURE_BITS) == 0)] = 0
     return LanguageModel(languages, weights.astype(np.float32), moves)
 
 

@@ -207,6 +207,17 @@ def test_personal_data_spans():
     assert personal_data.fit([]).threshold == {}
 
 
+def test_languages_with_short_or_unspaced_texts():
+    rng = random.Random(10)
+    say = {"long": lambda: prose(rng, 60, "abcde"), "other": lambda: prose(rng, 60, "mnopq"), "short": lambda: prose(rng, 4, "uvwxyz"),
+           "han": lambda: "".join(rng.choices("的一是不了人我在有他这为之大来以个中上们", k=40)), "thai": lambda: "".join(rng.choices("กขคงจชดตนบปมยรลวสหอ", k=40))}
+    labels = [k for k in say for _ in range(40)]
+    model = language.fit([say[k]() for k in labels], labels)
+    for k in say:
+        found, _ = model.label_words(*language.text_buffer(language.pa.array([say[k]()], language.pa.large_string())))
+        assert model.languages[found.sum(axis=0).argmax()] == k
+
+
 def test_disguised_personal_data_is_found():
     """All names, addresses and numbers are made up for the test."""
     rng = random.Random(4)
