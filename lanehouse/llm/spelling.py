@@ -55,7 +55,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # Keys outgrow the words they are made from, so neither side is a small one.
     found = (one.join(two.hint("merge"), "key").where("(shorter or word < near) and levenshtein(word, near, 1) = 1")
              .groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n")))
-    return found.select("word", "n", "near", "near_n").union(found.select("near", "near_n", "word", "n"))
+    both = F.expr("inline(array(struct(word, n, near, near_n), struct(near as word, near_n as n, word as near, n as near_n)))")
+    return found.select(both)
 
 
 def _roots(spark: SparkSession, forms: DataFrame, longest: int) -> DataFrame:
