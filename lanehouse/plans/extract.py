@@ -58,16 +58,18 @@ class ParsedPages:
         return cls(pages, page_elements(pages))
 
     @classmethod
-    def staged(cls, spark: SparkSession, pages: DataFrame) -> ParsedPages:
+    def staged(cls, spark: SparkSession, pages: DataFrame, tokenised: DataFrame | None = None) -> ParsedPages:
         """Tokenise once into a written table in the shared folder and read it back.
 
         Many extractors then scan the same files instead of re-running the tokenizer, and a lost
         executor re-reads files rather than recomputing the Python step. The table stores text
         offsets and each page's text once (``raw_elements``), so its size follows the pages'
         size, not their nesting depth; element text is cut when a job reads the elements.
+        ``tokenised`` holds such rows of these pages, and maybe others, from an earlier step.
         """
         folder = shared_dir(spark, "page-elements")
-        raw_elements(pages).write.mode("errorifexists").parquet(folder)
+        rows = raw_elements(pages) if tokenised is None else tokenised.join(pages.select("page_id"), "page_id", "left_semi")
+        rows.write.mode("errorifexists").parquet(folder)
         pages.drop("html").write.mode("errorifexists").parquet(f"{folder}-pages")
         staged_pages = spark.read.parquet(f"{folder}-pages")
         return cls(staged_pages, with_text(spark.read.parquet(folder), staged_pages), spark, folder)

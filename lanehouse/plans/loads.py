@@ -8,8 +8,8 @@ load leaves the previous versions as the visible state.
 
 The warehouse state a load starts from is a ``dict`` of table name to DataFrame, and a load
 returns the new state, so loads chain: ``batch_load`` runs the page loads, then the match
-API, then the live feed, into one batch, and a stream micro-batch runs the same chain over
-the records that arrived in it. Merges are keyed upserts (later non-null values win), so
+API, then the live feed, into one batch, and a drained stream runs the same chain over all
+records that have arrived. Merges are keyed upserts (later non-null values win), so
 loading the same input again changes no row count.
 """
 
@@ -107,14 +107,24 @@ def report_frame(spark: SparkSession, report: Report, order: list[str]) -> DataF
     return spark.createDataFrame(rows, "table_name string, rows_offered bigint, rows_after bigint")
 
 
-def _quarantine_pages(batch: WarehouseBatch, pages: DataFrame, source: str) -> None:
-    intake = P.intake_pages(pages)
-    bad = intake.where(~F.col("is_current") & (F.col("reject_reason") != "superseded"))
-    batch.side_output(f"quarantine_{source}_pages", bad)
+def damaged_pages(pages: DataFrame, elements: DataFrame) -> DataFrame:
+    """``page_id, url, reject_reason`` of pages that end inside a tag or that the tokenizer gave up on."""
+    errors = elements.where(F.col("node_id") == 0).select("page_id", "error")
+    reason = (F.when(F.col("error").isNotNull(), "unparseable").when(F.col("html").rlike("<[^<>]*$"), "truncated"))
+    return pages.join(errors, "page_id").select("page_id", "url", reason.alias("reject_reason")).where("reject_reason is not null")
 
 
-def _current(pages: DataFrame) -> DataFrame:
-    return P.current_pages(pages)
+def _parsed(spark: SparkSession, batch: WarehouseBatch, pages: DataFrame, source: str, tokenised: DataFrame | None) -> ParsedPages:
+    """The current pages of ``source``; unusable and damaged ones also go to the quarantine.
+
+    What a damaged page still shows is read like that of any other page.
+    """
+    pages = pages.where(F.col("source") == source)
+    current = P.current_pages(pages)
+    pp = ParsedPages.staged(spark, current, tokenised)
+    unusable = P.intake_pages(pages).where(~F.col("is_current") & (F.col("reject_reason") != "superseded"))
+    batch.side_output(f"quarantine_{source}_pages", unusable.drop("is_current").unionByName(damaged_pages(current, pp.elements)))
+    return pp
 
 
 # ---------------------------------------------------------------- wiki
@@ -123,11 +133,10 @@ def _current(pages: DataFrame) -> DataFrame:
 WIKI_TARGETS = ["tournaments", "teams", "players", "matches", "rosters", "staff", "standins", "earnings"]
 
 
-def load_wiki(spark: SparkSession, pages: DataFrame, state: State, batch: WarehouseBatch, report: Report) -> State:
+def load_wiki(spark: SparkSession, pages: DataFrame, state: State, batch: WarehouseBatch, report: Report,
+              tokenised: DataFrame | None = None) -> State:
     """Wiki pages to tournaments, teams, players, matches, rosters, staff, stand-ins and earnings."""
-    pages = pages.where(F.col("source") == WIKI)
-    _quarantine_pages(batch, pages, WIKI)
-    pp = ParsedPages.staged(spark, _current(pages))
+    pp = _parsed(spark, batch, pages, WIKI, tokenised)
     batch.side_output("wiki_links", wiki_links(pp))
     tournaments = _union([_with_source(wiki.portal_tournaments(pp), WIKI, 0),
                           _with_source(wiki.tournament_pages(pp), WIKI, 1),
@@ -189,11 +198,10 @@ def _parent_ids(df: DataFrame, parents: DataFrame, source: str, key: str, name:
     return df.join(ids, key, "left")
 
 
-def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: WarehouseBatch, report: Report) -> State:
+def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: WarehouseBatch, report: Report,
+               tokenised: DataFrame | None = None) -> State:
     """Stats-site pages to matches, games, drafts, picks, player stats, timelines and teams."""
-    pages = pages.where(F.col("source") == STATS)
-    _quarantine_pages(batch, pages, STATS)
-    pp = ParsedPages.staged(spark, _current(pages))
+    pp = _parsed(spark, batch, pages, STATS, tokenised)
     from . import pages as page_jobs
     shallow = pp.pages.where(F.col("depth") < 3)
     batch.side_output("stats_links", page_jobs.stats_links(
@@ -289,14 +297,12 @@ STATE_KEY = "feed_last_fetched"
 
 
 def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state: State, batch: WarehouseBatch,
-              report: Report, run_time: dt.datetime) -> State:
+              report: Report, run_time: dt.datetime, tokenised: DataFrame | None = None) -> State:
     """Live-feed configuration and pages to matches, teams, events, rankings, transfers and state."""
     configs = payloads.where(F.col("endpoint") == "live_config")
     batch.side_output("quarantine_feed_payloads", intake_payloads(configs).where(F.col("reject_reason").isNotNull())
                       .select("payload_id", "endpoint", "reject_reason", "fetched_at"))
-    pages = pages.where(F.col("source") == FEED)
-    _quarantine_pages(batch, pages, FEED)
-    pp = ParsedPages.staged(spark, _current(pages))
+    pp = _parsed(spark, batch, pages, FEED, tokenised)
     run = F.lit(run_time).cast("timestamp")
     series = feed.featured_series(configs).where(F.col("source_id").isNotNull())
     results = feed.results(pp)
@@ -372,17 +378,20 @@ TARGETS = {"wiki": WIKI_TARGETS, "stats": STATS_TARGETS, "api": API_TARGETS, "fe
 
 
 def apply_loads(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state: State, batch: WarehouseBatch,
-                which: str, run_time: dt.datetime) -> Report:
-    """Run one load, or all of them (``which='batch'``: pages, then the match API, then the feed)."""
+                which: str, run_time: dt.datetime, tokenised: DataFrame | None = None) -> Report:
+    """Run one load, or all of them (``which='batch'``: pages, then the match API, then the feed).
+
+    ``tokenised`` are element rows of the pages from an earlier step, which saves reading their HTML again.
+    """
     report: Report = []
     if which in ("wiki", "batch"):
-        load_wiki(spark, pages, state, batch, report)
+        load_wiki(spark, pages, state, batch, report, tokenised)
     if which in ("stats", "batch"):
-        load_stats(spark, pages, state, batch, report)
+        load_stats(spark, pages, state, batch, report, tokenised)
     if which in ("api", "batch"):
         load_api(spark, payloads, state, batch, report)
     if which in ("feed", "batch"):
-        load_feed(spark, pages, payloads, state, batch, report, run_time)
+        load_feed(spark, pages, payloads, state, batch, report, run_time, tokenised)
     return report
 
 

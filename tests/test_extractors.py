@@ -186,6 +186,6 @@ def test_feed_pages(spark):
     assert [(r.source_id, r.team_a_name, r.team_b_name, r.team_a_score, r.team_b_score, r.series_format,
              r.tournament_name, r.completed_at) for r in res] == [
         ("77", "Team One", "Team Two", 2, 1, "Bo3", "Some Cup", dt.datetime(2025, 3, 1, 10, 30))]
-    moves = [(t.player_name, t.from_team, t.to_team, t.transfer_date) for t in feed.transfers(pp, dt.date(2024, 1, 1))
+    moves = [(t.player_name, t.from_team, t.to_team, t.transfer_date) for t in feed.transfers(pp)
              .collect()]
     assert moves == [("Zed", "Team A", "Team B", "2024-03-05")]

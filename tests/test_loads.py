@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from lanehouse.plans import loads
 from lanehouse.sources.tables import read_table
 from lanehouse.streaming import ingest
@@ -32,17 +34,33 @@ def test_batch_load_replay_changes_nothing_but_ranking_history(spark, odd_root):
             assert b[name][1] == a[name][1], name
 
 
-def test_stream_ingest_equals_batch_and_retry_is_a_no_op(spark, odd_root):
+def _values(state):
+    """Every row of every table, but for ids of run and load times."""
+    times = {"created_at", "updated_at", "fetched_at", "value"}
+    out = {}
+    for name, df in state.items():
+        cols = sorted(c for c in df.columns if c not in times and not (c in ("id", "entry_id") and name in ("ranking_snapshots", "state_log")))
+        out[name] = sorted(repr(tuple(r)) for r in df.select(cols).collect())
+    return out
+
+
+def test_stream_in_small_batches_equals_batch_load(spark, odd_root):
+    """Records arrive in four micro-batches, with a stop in between and one retry."""
     _, batch_state = loads.run_load(spark, odd_root, "batch", RUN)
-    work = tempfile.mkdtemp(prefix="ingest-")
-    folder = os.path.join(work, "warehouse")
-    pages = read_table(spark, odd_root, "web_pages").withColumn("record_type", ingest.F.lit("page"))
+    folder = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "warehouse")
+    pages = read_table(spark, odd_root, "web_pages").withColumn("record_type", F.lit("page"))
     payloads = (read_table(spark, odd_root, "api_payloads").withColumnRenamed("source", "p_source")
-                .withColumnRenamed("fetched_at", "p_fetched_at").withColumn("record_type", ingest.F.lit("payload")))
+                .withColumnRenamed("fetched_at", "p_fetched_at").withColumn("record_type", F.lit("payload")))
     records = pages.unionByName(payloads, allowMissingColumns=True)
-    ingest.ingest_batch(spark, odd_root, folder, records, 0, RUN)
-    after = ingest.CommitLog(spark, folder).last()
-    ingest.ingest_batch(spark, odd_root, folder, records, 0, RUN)
-    assert ingest.CommitLog(spark, folder).last() == after
-    stream_state = ingest.state_of(spark, after, odd_root)
-    assert _counts(stream_state) == _counts(batch_state)
+    part = F.pmod(F.xxhash64("page_id", "payload_id"), F.lit(4))
+    for i in (0, 1, 1, 2, 3):
+        ingest.store_batch(spark, folder, records.where(part == i), i, RUN + dt.timedelta(hours=i))
+    state = ingest.load_arrived(spark, odd_root, folder)
+    got, want = _values(state), _values(batch_state)
+    assert set(got) == set(want)
+    for name in want:
+        assert got[name] == want[name], name
+    assert [r[0] for r in state["ranking_snapshots"].join(read_table(spark, odd_root, "ranking_snapshots"), "id", "left_anti")
+            .select("fetched_at").distinct().collect()] == [RUN]
+    again = ingest.load_arrived(spark, odd_root, folder)
+    assert {n: df.inputFiles() for n, df in again.items()} == {n: df.inputFiles() for n, df in state.items()}
