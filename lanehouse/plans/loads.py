@@ -212,9 +212,8 @@ def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: Wareh
                                                      "series_format", "patch_version"), STATS, 1)])
     stored_matches = merge_into(spark, batch, state, report, "matches", matches)
     games = _parent_ids(match_rows.select(
-        "source_id", "game_number", F.col("team_a_name").alias("radiant_team_name"),
-        F.col("team_b_name").alias("dire_team_name"), "winning_side", "duration_seconds", "patch_version",
-        "mega_creeps_team"), stored_matches, STATS, "source_id", "match_id")
+        "source_id", "game_number", "winning_side", "duration_seconds", "patch_version",
+        "mega_creeps_team").join(stats.side_teams(pp, match_rows), "source_id"), stored_matches, STATS, "source_id", "match_id")
     stored_games = merge_into(spark, batch, state, report, "games", _with_source(games, STATS, 0))
     merge_into(spark, batch, state, report, "drafts", _with_source(stats.draft_headers(pp), STATS, 0))
     picks = batch.scratch("stats_pick_rows", stats.draft_picks(pp, match_rows))

@@ -26,6 +26,7 @@ STATS = "stats"
 MATCH_LINK = r"/matches/(\d+)"
 TEAM_LINK = r"/esports/teams/(\d+)"
 LEAGUE_LINK = "/esports/leagues"
+SIDES = ("radiant", "dire")
 
 
 def inner_elements(el: DataFrame, containers: DataFrame, cond: Column, cols: list[Column | str]) -> DataFrame:
@@ -168,6 +169,23 @@ def match_pages(pp: ParsedPages) -> DataFrame:
         F.when(text.rlike(dur), duration_seconds(F.regexp_extract(text, dur, 1))).alias("duration_seconds"))
 
 
+def side_teams(pp: ParsedPages, match_rows: DataFrame) -> DataFrame:
+    """``source_id, radiant_team_name, dire_team_name``: the teams that the page names inside its side elements,
+    in whatever order those stand; without such names, the linked teams in page order."""
+    pages = _match_pages(pp).select("page_id", "source_id")
+    el = pp.elements.join(pages.select("page_id"), "page_id", "left_semi")
+    css = F.lower(F.coalesce(attr("class"), F.lit("")))
+    boxes = el.where(css.contains("radiant") | css.contains("dire")).select(
+        "page_id", F.col("node_id").alias("cid"), *[css.contains(s).alias(s) for s in SIDES])
+    names = inner_elements(el, boxes, css.contains("team") & F.col("text").isNotNull(), ["text", has_class("team-text").alias("_named")])
+    # An element of the very class for team names comes before others.
+    order = F.struct(~F.col("_named"), F.col("node_id"))
+    named = names.join(boxes, ["page_id", "cid"]).groupBy("page_id").agg(
+        *[F.min_by("text", F.when(F.col(s), order)).alias(f"_{s}") for s in SIDES])
+    return (pages.join(named, "page_id", "left").join(match_rows.select("source_id", "team_a_name", "team_b_name"), "source_id", "left")
+            .select("source_id", F.coalesce("_radiant", "team_a_name").alias("radiant_team_name"), F.coalesce("_dire", "team_b_name").alias("dire_team_name")))
+
+
 def draft_headers(pp: ParsedPages) -> DataFrame:
     """One draft per match page, with the first-pick text of a draft section when the page has one."""
     pages = _match_pages(pp).select("page_id", "source_id")
@@ -185,7 +203,6 @@ def draft_headers(pp: ParsedPages) -> DataFrame:
 
 
 HERO_LINK = r"/heroes/([a-z0-9-]+)"
-SIDES = ("radiant", "dire")
 
 
 def _phase(seq: Column) -> Column:
@@ -203,6 +220,36 @@ def _win_rate(attrs: Column, suffix: str, exclude: tuple[str, ...] = ()) -> Colu
     return extract_fraction(F.get(vals, 0))
 
 
+def _named_images(el: DataFrame) -> DataFrame:
+    """Images with an alternative text, once per enclosing element ``cid``."""
+    return el.where((F.col("tag") == "img") & (F.trim(attr("alt")) != "")).select(
+        "page_id", "node_id", clean_text(attr("alt")).alias("alt"), F.explode("ancestors").alias("cid"))
+
+
+def with_heroes(el: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Draft entries with ``hero_name``: the first image text other than a side, else a hero link, else the
+    entry's text after its action. Entries without a hero are dropped."""
+    node_ids = nodes.select("page_id", F.col("node_id").alias("cid"))
+    img_hero = (_named_images(el).where(~F.lower("alt").isin(*SIDES)).join(node_ids, ["page_id", "cid"])
+                .groupBy("page_id", "cid").agg(F.min_by("alt", "node_id").alias("_img")))
+    link_hero = (inner_elements(el, node_ids, (F.col("tag") == "a") & attr("href").rlike(HERO_LINK),
+                                [attr("href").alias("href")])
+                 .groupBy("page_id", "cid").agg(F.min_by("href", "node_id").alias("_href")))
+    from_link = F.initcap(F.translate(F.regexp_extract("_href", HERO_LINK, 1), "-", " "))
+    from_text = F.when(F.lower(F.substring_index("text", " ", 1)) == F.col("action"),
+                       clean_text(F.substr("text", F.length("action") + 1)))
+    hero = F.coalesce("_img", F.nullif(from_link, F.lit("")), from_text)
+    return (nodes.join(img_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")
+            .join(link_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")
+            .withColumn("hero_name", hero).drop("_img", "_href").where(F.col("hero_name").isNotNull()))
+
+
+def draft_flags(sequence: Column, action: Column) -> list[Column]:
+    """Phase, first-pick and counter-pick flags, which follow from the place in the draft."""
+    is_pick = action == "pick"
+    return [_phase(sequence).alias("phase"), (is_pick & (sequence == 1)).alias("is_first_pick"), (is_pick & (sequence > 1)).alias("is_counter_pick")]
+
+
 def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFrame:
     """Ordered picks and bans of each match page.
 
@@ -214,9 +261,7 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
     pages = _match_pages(pp).select("page_id", "source_id")
     el = pp.elements.join(pages.select("page_id"), "page_id", "left_semi")
     blocks = el.where(has_class("picks-inline")).select("page_id", F.col("node_id").alias("cid"))
-    imgs = el.where((F.col("tag") == "img") & (F.trim(attr("alt")) != "")).select(
-        "page_id", "node_id", clean_text(attr("alt")).alias("alt"), F.explode("ancestors").alias("cid"))
-    block_key = (imgs.join(blocks, ["page_id", "cid"])
+    block_key = (_named_images(el).join(blocks, ["page_id", "cid"])
                  .groupBy("page_id", "cid").agg(F.array_sort(F.collect_set("alt")).alias("hero_set")))
     distinct_blocks = (blocks.join(block_key, ["page_id", "cid"], "left")
                        .groupBy("page_id", F.coalesce("hero_set", F.array()).alias("hero_set"))
@@ -229,38 +274,21 @@ def draft_picks(pp: ParsedPages, match_rows: DataFrame | None = None) -> DataFra
         "page_id", "node_id", "attrs", "text", F.when(has_class("pick"), "pick").otherwise("ban").alias("action"),
         F.explode("ancestors").alias("block_id"))
     nodes = nodes.join(kept, ["page_id", "block_id"])
-    # Hero of a node: its first image alt other than a side name, else a hero link, else its text.
-    node_ids = nodes.select("page_id", F.col("node_id").alias("cid"))
-    img_hero = (imgs.where(~F.lower("alt").isin(*SIDES)).join(node_ids, ["page_id", "cid"])
-                .groupBy("page_id", "cid").agg(F.min_by("alt", "node_id").alias("_img")))
-    link_hero = (inner_elements(el, node_ids, (F.col("tag") == "a") & attr("href").rlike(HERO_LINK),
-                                [attr("href").alias("href")])
-                 .groupBy("page_id", "cid").agg(F.min_by("href", "node_id").alias("_href")))
-    from_link = F.initcap(F.translate(F.regexp_extract("_href", HERO_LINK, 1), "-", " "))
-    from_text = F.when(F.lower(F.substring_index("text", " ", 1)) == F.col("action"),
-                       clean_text(F.substr("text", F.length("action") + 1)))
-    hero = F.coalesce("_img", F.nullif(from_link, F.lit("")), from_text)
-    rows = (nodes.join(img_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")
-            .join(link_hero.withColumnRenamed("cid", "node_id"), ["page_id", "node_id"], "left")
-            .select("page_id", "node_id", "attrs", "action", "side", hero.alias("hero_name"))
-            .where(F.col("hero_name").isNotNull()))
+    rows = with_heroes(el, nodes).select("page_id", "node_id", "attrs", "action", "side", "hero_name")
     rows = first_per_key(rows, ["page_id", "action", "hero_name"], ["node_id"])
-    teams = (match_rows if match_rows is not None else match_pages(pp)).select(
-        "source_id", "team_a_name", "team_b_name")
+    teams = side_teams(pp, match_rows if match_rows is not None else match_pages(pp))
     seq = F.row_number().over(Window.partitionBy("page_id").orderBy("node_id"))
     j = rows.join(pages, "page_id").withColumn("sequence_index", seq.cast("bigint")).join(teams, "source_id", "left")
-    is_pick = F.col("action") == "pick"
+    phase, first, counter = draft_flags(F.col("sequence_index"), F.col("action"))
     return j.select(
         stable_id(F.lit("draft-pick"), "source_id", F.col("sequence_index").cast("string"), "action", "hero_name")
         .alias("source_id"),
         F.col("source_id").alias("game_source_id"),
         stable_id(F.lit(ids.STATS_DRAFT), "source_id").alias("draft_source_id"),
-        "sequence_index", _phase(F.col("sequence_index")).alias("phase"), "action", "side",
-        F.when(F.col("side") == "radiant", F.col("team_a_name"))
-        .when(F.col("side") == "dire", F.col("team_b_name")).alias("team_name"),
-        "hero_name",
-        (is_pick & (F.col("sequence_index") == 1)).alias("is_first_pick"),
-        (is_pick & (F.col("sequence_index") > 1)).alias("is_counter_pick"),
+        "sequence_index", phase, "action", "side",
+        F.when(F.col("side") == "radiant", F.col("radiant_team_name"))
+        .when(F.col("side") == "dire", F.col("dire_team_name")).alias("team_name"),
+        "hero_name", first, counter,
         _win_rate(F.col("attrs"), "win-rate", ("side-win-rate", "role-win-rate")).alias("hero_patch_win_rate"),
         _win_rate(F.col("attrs"), "side-win-rate").alias("hero_side_win_rate"),
         _win_rate(F.col("attrs"), "role-win-rate").alias("hero_role_win_rate"))

@@ -70,6 +70,8 @@ WAREHOUSE_TABLES = ("stored_teams", "stored_matches", "stored_games", "stored_pl
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
+# Older captures of pages, one row per capture.
+SCHEMAS["archived_pages"] = SCHEMAS["web_pages"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
