@@ -187,13 +187,14 @@ def drafts(details: DataFrame, dims: DataFrame) -> DataFrame:
     picks = details.select("match_id", F.posexplode(jarray(F.col("v"), "$.picks_bans")).alias("pos", "e"))
     picks = picks.select(
         "match_id", "pos", jnum(F.col("e"), "$.order").alias("pick_ban_order"), jnum(F.col("e"), "$.hero_id").alias("hero_id"),
-        jbool(F.col("e"), "$.is_pick").alias("is_pick"), jnum(F.col("e"), "$.team").alias("team"),
-    ).where(F.col("pick_ban_order").isNotNull())
+        jbool(F.col("e"), "$.is_pick").alias("is_pick"), jnum(F.col("e"), "$.team").alias("team"))
     side = F.when(F.col("team") == 0, "radiant").when(F.col("team") == 1, "dire")
     w = Window.partitionBy("match_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_pick = F.first(F.when(F.col("is_pick"), F.struct(side.alias("s"))), ignorenulls=True).over(w)
     heroes = hero_names(dims)
-    out = picks.withColumn("side", side).withColumn("first_pick_side", first_pick.getField("s"))
+    # Picks without an order are no rows of their own, but one of them can be the first pick.
+    out = (picks.withColumn("side", side).withColumn("first_pick_side", first_pick.getField("s"))
+           .where(F.col("pick_ban_order").isNotNull()))
     out = out.join(heroes, out.hero_id == heroes.hero_key, "left")
     return out.select(
         stable_id(F.lit(ids.API_DRAFT), F.col("match_id").cast("string"),

@@ -150,10 +150,7 @@ def load_wiki(spark: SparkSession, pages: DataFrame, state: State, batch: Wareho
                                     "real_name", "nationality", F.col("position").alias("primary_position"))
     players = _union([_with_source(wiki.player_pages(pp), WIKI, 0), _with_source(roster_players, WIKI, 1)])
     merge_into(spark, batch, state, report, "players", players)
-    bracket = wiki.bracket_matches(pp).select(
-        "source_id", "tournament_name", "region", "team_a_name", "team_b_name", "team_a_score", "team_b_score",
-        "series_format", iso_utc_text("scheduled_at").alias("scheduled_at_utc"), "status")
-    merge_into(spark, batch, state, report, "matches", _with_source(bracket, WIKI, 0))
+    merge_into(spark, batch, state, report, "matches", wiki_matches(pp))
     team_moves, player_moves = wiki.team_moves(pp), wiki.player_moves(pp)
     memberships = _union([
         _with_source(rosters.drop("team_source_id", "player_source_id"), WIKI, 0),
@@ -176,6 +173,20 @@ def load_wiki(spark: SparkSession, pages: DataFrame, state: State, batch: Wareho
     return state
 
 
+def wiki_matches(pp: ParsedPages) -> DataFrame:
+    """Bracket matches in the stored layout."""
+    return _with_source(wiki.bracket_matches(pp).select(
+        "source_id", "tournament_name", "region", "team_a_name", "team_b_name", "team_a_score", "team_b_score",
+        "series_format", iso_utc_text("scheduled_at").alias("scheduled_at_utc"), "status"), WIKI, 0)
+
+
+def stats_matches(pp: ParsedPages, match_rows: DataFrame) -> DataFrame:
+    """Listed matches and match pages in the stored layout; a match page knows more than a listing."""
+    return _union([_with_source(stats.listing_matches(pp), STATS, 0),
+                   _with_source(match_rows.select("source_id", "team_a_name", "team_b_name", "status",
+                                                  "series_format", "patch_version"), STATS, 1)])
+
+
 def wiki_links(pp: ParsedPages) -> DataFrame:
     from . import pages as page_jobs
     shallow = pp.pages.where(F.col("depth") < 2)
@@ -207,10 +218,7 @@ def load_stats(spark: SparkSession, pages: DataFrame, state: State, batch: Wareh
     batch.side_output("stats_links", page_jobs.stats_links(
         pp.elements.join(shallow.select("page_id"), "page_id", "left_semi"), shallow))
     match_rows = batch.scratch("stats_match_rows", stats.match_pages(pp))
-    matches = _union([_with_source(stats.listing_matches(pp), STATS, 0),
-                      _with_source(match_rows.select("source_id", "team_a_name", "team_b_name", "status",
-                                                     "series_format", "patch_version"), STATS, 1)])
-    stored_matches = merge_into(spark, batch, state, report, "matches", matches)
+    stored_matches = merge_into(spark, batch, state, report, "matches", stats_matches(pp, match_rows))
     games = _parent_ids(match_rows.select(
         "source_id", "game_number", "winning_side", "duration_seconds", "patch_version",
         "mega_creeps_team").join(stats.side_teams(pp, match_rows), "source_id"), stored_matches, STATS, "source_id", "match_id")
@@ -262,14 +270,14 @@ def load_api(spark: SparkSession, payloads: DataFrame, state: State, batch: Ware
     merge_into(spark, batch, state, report, "tournaments", _with_source(tours, API, 0))
     players = api.players(details, dims)
     merge_into(spark, batch, state, report, "players", _with_source(players, API, 0))
-    incoming_matches = merges.incoming_matches(details, entries)
+    incoming_matches = merges.incoming_matches(details, entries, tours)
     stored_matches = merge_into(spark, batch, state, report, "matches", incoming_matches,
                                 merge=merges.merge_matches)
     games_in = api.matches_games(details, entries)
     stored_games = merge_into(spark, batch, state, report, "games", games_in,
                               merge=lambda stored, new: merges.merge_games(stored, new, stored_matches))
     merge_into(spark, batch, state, report, "drafts", _with_source(api.drafts(details, dims), API, 0))
-    stats_in = api.player_stats(details, dims)
+    stats_in = merges.with_teams(api.player_stats(details, dims), games_in, state["teams"])
 
     def merge_stats(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return merges.merge_player_stats(stored, merges.link_player_stats(incoming, stored, stored_games))
@@ -303,7 +311,7 @@ def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state:
                       .select("payload_id", "endpoint", "reject_reason", "fetched_at"))
     pp = _parsed(spark, batch, pages, FEED, tokenised)
     run = F.lit(run_time).cast("timestamp")
-    series = feed.featured_series(configs).where(F.col("source_id").isNotNull())
+    series = feed.featured_series(configs)
     results = feed.results(pp)
     incoming = _union([
         series.withColumn("_order", F.struct(F.lit(0), F.coalesce("completed_at", "scheduled_at"), "source_id")),
@@ -324,7 +332,8 @@ def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state:
                   run.cast("string")).alias("id"),
         "board", F.lit(None).cast("bigint").alias("team_id"), "team_name", "points", "rank_position", "rank_delta",
         run.alias("fetched_at"))
-    appended = batch.stage("ranking_snapshots", stored_ranks.unionByName(conform_to(new_ranks, stored_ranks)))
+    new_ranks = conform_to(new_ranks, stored_ranks)
+    appended = batch.append("ranking_snapshots", stored_ranks, new_ranks, "fetched_at")
     state["ranking_snapshots"] = appended
     for board in ("ept", "world"):
         report.append((f"{board}_rankings", new_ranks.where(F.col("board") == board),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, strip_ws
 from ..functions.times import iso_utc_text, utc_timestamp
+from ..operators import resolve
 from ..operators.merge import apply_updates, collapse_updates, conform_to, hashed_id, write_version
 from ..operators.ordering import first_per_key, source_rank
 from ..session import prepare
@@ -62,11 +63,19 @@ MATCH_FILL = ["tournament_name", "team_a_name", "team_b_name", "team_a_score", "
               "scheduled_at_utc", "completed_at_utc", "status"]
 
 
-def incoming_matches(details: DataFrame, entries: DataFrame) -> DataFrame:
-    """API match rows in the stored layout: times as ISO text with +00:00, tournament from the list."""
+def incoming_matches(details: DataFrame, entries: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
+    """API match rows in the stored layout: times as ISO text with +00:00.
+
+    ``leagues`` (``source_id, name``) names their tournaments; without it the stored names stay.
+    """
     mg = api.matches_games(details, entries)
+    if leagues is None:
+        mg = mg.withColumn("tournament_name", F.lit(None).cast("string"))
+    else:
+        names = leagues.select(F.col("source_id").cast("bigint").alias("league_id"), F.col("name").alias("tournament_name"))
+        mg = mg.join(names, "league_id", "left")
     return mg.select(
-        "source_id", F.col("e_league").alias("tournament_name"), "team_a_name", "team_b_name",
+        "source_id", "tournament_name", "team_a_name", "team_b_name",
         F.lit(None).cast("bigint").alias("team_a_score"), F.lit(None).cast("bigint").alias("team_b_score"),
         iso_utc_text("scheduled_at").alias("scheduled_at_utc"),
         iso_utc_text("completed_at").alias("completed_at_utc"), "status",
@@ -107,12 +116,13 @@ GAME_FILL = ["winning_side", "duration_seconds", "patch_version", "radiant_gold_
 
 
 def merge_games(stored: DataFrame, incoming: DataFrame, matches: DataFrame | None = None) -> DataFrame:
-    """Link by api_match_id first, else by trimmed source_id; game_number is set only on insert, as is
-    the match the game belongs to, if ``matches`` are given."""
+    """Link by api_match_id first, else by trimmed source_id; game_number and the sides' names are set only
+    on insert, as is the match the game belongs to, if ``matches`` are given."""
     inc = incoming.select(strip_ws("source_id").alias("_sid"),
                           strip_ws("source_id").try_cast("bigint").alias("_mid"),
                           "winning_side", "duration_seconds", F.col("patch").cast("string").alias("patch_version"),
-                          "radiant_gold_adv", "radiant_xp_adv", "fetched_at", "payload_id")
+                          "radiant_gold_adv", "radiant_xp_adv", "fetched_at", "payload_id",
+                          F.col("team_a_name").alias("radiant_team_name"), F.col("team_b_name").alias("dire_team_name"))
     by_mid = best_stored_by(stored, F.col("api_match_id"), "_mid").withColumnRenamed("_target", "_t_mid")
     by_sid = best_stored_by(stored, strip_ws("source_id"), "_sid").withColumnRenamed("_target", "_t_sid")
     j = inc.join(by_mid, "_mid", "left").join(by_sid, "_sid", "left")
@@ -131,7 +141,7 @@ def merge_games(stored: DataFrame, incoming: DataFrame, matches: DataFrame | Non
     new = (fresh
            .select(hashed_id(F.lit(API), "_sid").alias("id"), F.lit(API).alias("source"),
                    F.col("_sid").alias("source_id"), "match_id", F.lit(1).cast("bigint").alias("game_number"),
-                   F.col("_mid").alias("api_match_id"), *GAME_FILL,
+                   F.col("_mid").alias("api_match_id"), "radiant_team_name", "dire_team_name", *GAME_FILL,
                    F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at")))
     return updated.unionByName(conform_to(new, stored))
 
@@ -189,7 +199,9 @@ STAT_FILL = ["kills", "deaths", "assists", "gpm", "xpm", "last_hits", "denies",
 
 
 def merge_player_stats(stored: DataFrame, linked: DataFrame) -> DataFrame:
-    """Fill linked stored rows (hero, KDA and position stay); insert rows with a game but no link.
+    """Fill linked stored rows (hero, KDA and position stay); insert rows without a link.
+
+    Rows without a game are dropped, also where an earlier load has stored them.
 
     A row this merge inserted before (same API source id) is its own link, so replaying a load
     whose rows have no hero to link by updates them instead of inserting them again.
@@ -198,11 +210,13 @@ def merge_player_stats(stored: DataFrame, linked: DataFrame) -> DataFrame:
         F.min("id").alias("_own_id"))
     linked = (linked.join(own, linked["source_id"] == own["_own_sid"], "left")
               .withColumn("linked_id", F.coalesce("linked_id", "_own_id")).drop("_own_sid", "_own_id"))
+    linked = linked.where(F.col("game_id").isNotNull())
     links = linked.where(F.col("linked_id").isNotNull()).withColumnRenamed("linked_id", "_target")
     updates = collapse_updates(links, "_target", STAT_FILL, ["source_id"])
     updated = apply_updates(stored, updates, "_target", STAT_FILL)
-    new = (linked.where(F.col("game_id").isNotNull() & F.col("linked_id").isNull())
-           .select(hashed_id(F.lit(API), "source_id").alias("id"), F.lit(API).alias("source"), "source_id",
+    team = [c for c in ("team_id", "team_name") if c in linked.columns]
+    new = (linked.where(F.col("linked_id").isNull())
+           .select(*team, hashed_id(F.lit(API), "source_id").alias("id"), F.lit(API).alias("source"), "source_id",
                    "game_id", "account_id", "player_slot", "hero_name", *STAT_FILL, "final_items",
                    F.col("neutral_item").cast("string").alias("neutral_item"), "gold_t",
                    F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at")))
@@ -219,6 +233,51 @@ def merge_player_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("source_id", "game_id", "hero_name", "kills", "deaths", "assists", "gpm", "xpm")
 
 
+# ---------------------------------------------------------------- parents of player rows
+
+
+def with_teams(stats: DataFrame, match_rows: DataFrame, teams: DataFrame) -> DataFrame:
+    """API player rows with ``team_name``, their side's team, and the stored ``team_id`` for that name."""
+    sides = match_rows.select(F.col("source_id").try_cast("bigint").alias("id"), F.lit(API).alias("source"), "team_a_name", "team_b_name",
+                              F.lit(None).cast("bigint").alias("team_a_id"), F.lit(None).cast("bigint").alias("team_b_id"))
+    found = resolve.resolve_team_names(sides, teams).join(sides.select(F.col("id").alias("match_id"), "team_a_name", "team_b_name"), "match_id")
+    is_a = F.col("side") == "a"
+    named = found.select("match_id", F.when(is_a, "radiant").otherwise("dire").alias("side"), "team_id",
+                         F.when(is_a, F.col("team_a_name")).otherwise(F.col("team_b_name")).alias("team_name"))
+    return stats.join(named, ["match_id", "side"], "left")
+
+
+def player_parents(stats: DataFrame, match_rows: DataFrame, matches: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The match, game and team that each API player row belongs to once its load is done.
+
+    Matches and games are the stored ones that the merges link to; without a link, those that the load
+    inserts under the match id.
+    """
+    text = F.col("match_id").cast("string")
+    sid = strip_ws("source_id")
+    key = lambda df, link, name: df.join(
+        link, "_target").select(name, F.struct(F.col("source"), F.col("source_id")).alias(f"_by{name}"))
+    stored = lambda df: df.select(F.col("id").alias("_target"), "source", "source_id")
+    of_match = key(stored(matches), best_stored_by(matches, sid, "_m"), "_m")
+    by_number = key(stored(games), best_stored_by(games, F.col("api_match_id"), "_n"), "_n")
+    by_id = key(stored(games), best_stored_by(games, sid, "_g"), "_g")
+    one = (match_rows.select(F.col("source_id").try_cast("bigint").alias("match_id"), strip_ws("source_id").alias("_k"))
+           .join(of_match.withColumnRenamed("_m", "_k"), "_k", "left").join(by_id.withColumnRenamed("_g", "_k"), "_k", "left")
+           .join(by_number.withColumnRenamed("_n", "match_id"), "match_id", "left"))
+    inserted = F.struct(F.lit(API).alias("source"), text.alias("source_id"))
+    one = one.select("match_id", F.coalesce("_by_m", inserted).alias("m"), F.coalesce("_by_n", "_by_g", inserted).alias("g"))
+    return with_teams(stats.select("source_id", "match_id", "side"), match_rows, teams).join(one, "match_id").select(
+        "source_id", F.col("m.source").alias("match_source"), F.col("m.source_id").alias("match_source_id"),
+        F.col("g.source").alias("game_source"), F.col("g.source_id").alias("game_source_id"), "team_name", "team_id")
+
+
+def api_player_parents_job(spark: SparkSession, root: str) -> DataFrame:
+    p = _api_rows(spark, root)
+    details = api.latest_details(p)
+    return player_parents(api.player_stats(details, api.dimensions(p)), api.matches_games(details, api.list_entries(p)),
+                          *(read_table(spark, root, f"stored_{t}") for t in ("matches", "games", "teams")))
+
+
 # ---------------------------------------------------------------- objectives
 
 OBJECTIVE_COLS = ["game_id", "time", "type", "team", "key", "slot"]
@@ -263,7 +322,8 @@ def merge_feed_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     the same fixture (unordered team pair, tournament and UTC day). Incoming teams and scores
     are turned to the stored row's team order before filling gaps, so a swapped pair never puts
     scores on the wrong side. Series that link nowhere are inserted once per fixture (or per id
-    when the fixture is incomplete), so two feed rows of one series in a batch make one row.
+    when the fixture is incomplete), so two feed rows of one series in a batch make one row. Series
+    without an id link and are inserted by fixture alone; those with neither cannot be told apart and go.
     """
     inc = incoming.select(
         strip_ws("source_id").alias("_sid"), "team_a_name", "team_b_name", "tournament_name",
@@ -295,13 +355,13 @@ def merge_feed_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     fill = MATCH_FILL + ["series_format"]
     updates = collapse_updates(oriented, "_target", fill, ["_order"], last=True)
     updated = apply_updates(stored, updates, "_target", fill)
-    loose = j.where(F.col("_target").isNull())
+    loose = j.where(F.col("_target").isNull() & (F.col("_fx_ok") | F.col("_sid").isNotNull()))
     group = F.when(F.col("_fx_ok"), F.to_json(F.struct("_f0", "_f1", "_f2", "_f3"))).otherwise(
         F.concat(F.lit("id:"), F.col("_sid")))
     first = loose.withColumn("_g", group).groupBy("_g").agg(
         F.min_by("_sid", "_order").alias("source_id"),
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c) for c in fill])
-    new = first.select(hashed_id(F.lit(FEED), "source_id").alias("id"), F.lit(FEED).alias("source"), "source_id",
+    new = first.select(hashed_id(F.lit(FEED), F.coalesce("source_id", "_g")).alias("id"), F.lit(FEED).alias("source"), "source_id",
                        *fill, F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
     return updated.unionByName(conform_to(new, stored))
 
@@ -310,7 +370,7 @@ def merge_feed_matches_job(spark: SparkSession, root: str) -> DataFrame:
     from . import feed
     prepare(spark)
     payloads = read_table(spark, root, "api_payloads").where(F.col("endpoint") == "live_config")
-    series = feed.featured_series(payloads).where(F.col("source_id").isNotNull())
+    series = feed.featured_series(payloads)
     incoming = series.withColumn("_order", F.struct(F.coalesce("completed_at", "scheduled_at"), "source_id"))
     merged = write_version(spark, merge_feed_matches(read_table(spark, root, "stored_matches"), incoming),
                            "stored_matches")

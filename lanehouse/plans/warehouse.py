@@ -33,13 +33,13 @@ REPLACED_ENDPOINTS = r"^(matches|teams)/|^(heroes|leagues|proPlayers)$"
 
 def payload_status(payloads: DataFrame) -> DataFrame:
     """Payloads with ``endpoint_kind`` and ``reason``: the intake reason, or 'superseded' for a
-    valid body whose entity or directory endpoint was fetched again later."""
+    valid body whose entity or directory endpoint was fetched from the same source again later."""
     intake = intake_payloads(payloads).select("payload_id", "source", "endpoint", "endpoint_kind", "fetched_at",
                                               "reject_reason")
     replaceable = F.col("endpoint").rlike(REPLACED_ENDPOINTS) & F.col("reject_reason").isNull()
-    latest = (intake.where(replaceable).groupBy("endpoint")
+    latest = (intake.where(replaceable).groupBy("source", "endpoint")
               .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("_latest")))
-    j = intake.join(latest, "endpoint", "left")
+    j = intake.join(latest, ["source", "endpoint"], "left")
     reason = F.coalesce(F.col("reject_reason"),
                         F.when(replaceable & (F.col("payload_id") != F.col("_latest")), F.lit("superseded")))
     return j.select("payload_id", "source", "endpoint_kind", reason.alias("reason"))

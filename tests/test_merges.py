@@ -109,15 +109,19 @@ def test_merge_games_sets_game_number_only_on_insert(spark):
     stored = spark.createDataFrame([row(1, "stats", "g1", 900, 3, None), row(2, "api", "901", None, 2, "dire")],
                                    SCHEMAS["stored_games"])
     incoming = spark.createDataFrame(
-        [("900", "radiant", 1800, 7, None, None, T0, 1), ("901", None, 2000, None, None, None, T0, 2),
-         ("902", "dire", 1500, 7, None, None, T0, 3)],
+        [("900", "radiant", 1800, 7, None, None, T0, 1, "A", "B"), ("901", None, 2000, None, None, None, T0, 2, "A", "B"),
+         ("902", "dire", 1500, 7, None, None, T0, 3, "A", "B")],
         "source_id string, winning_side string, duration_seconds bigint, patch bigint, "
-        "radiant_gold_adv array<bigint>, radiant_xp_adv array<bigint>, fetched_at timestamp, payload_id bigint")
-    merged = {r["source_id"]: r for r in merges.merge_games(stored, incoming).collect()}
+        "radiant_gold_adv array<bigint>, radiant_xp_adv array<bigint>, fetched_at timestamp, payload_id bigint, "
+        "team_a_name string, team_b_name string")
+    matches = spark.createDataFrame([(70, "api", "902"), (71, "stats", " 902"), (72, "stats", "901")], "id bigint, source string, source_id string")
+    merged = {r["source_id"]: r for r in merges.merge_games(stored, incoming, matches).collect()}
     assert merged["g1"]["game_number"] == 3 and merged["g1"]["winning_side"] == "radiant"
     assert merged["901"]["winning_side"] == "dire" and merged["901"]["duration_seconds"] == 2000
     assert merged["902"]["game_number"] == 1 and merged["902"]["api_match_id"] == 902
     assert merged["902"]["source"] == "api" and len(merged) == 3
+    assert merged["902"]["match_id"] == 71 and merged["901"]["match_id"] is None
+    assert merged["902"]["radiant_team_name"] == "A" and merged["901"]["radiant_team_name"] is None
 
 
 def test_replace_objectives(spark):
