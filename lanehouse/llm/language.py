@@ -14,8 +14,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from lanehouse.llm.bytehash import ASCII_LOWER, RangeHasher, mix, row_chunks, text_buffer, words
 from lanehouse.session import prepare
 
-#: Labelled documents per language that the model is fitted on, and the characters read of each.
-TRAIN_DOCS, TRAIN_CHARS = 500, 8000
+#: Labelled documents per language that the model is fitted on, and the length of the stretch taken from each,
+#: which starts at a place drawn by the document's id.
+TRAIN_DOCS, TRAIN_CHARS = 500, 4000
+#: Training sequences whose gradient is worked out at once.
+TRAIN_BATCH = 2000
 #: Words that are labelled together; longer texts are labelled in stretches of this length.
 STRETCH = 256
 FEATURE_BITS = 16
@@ -144,7 +147,11 @@ def fit(texts: list[str], labels: list[str], rounds: int = 50, seed: int = 7) ->
     languages inside one text are learned as well as the words.
     """
     data, ends = text_buffer(pa.array(texts, pa.large_string()))
-    slots, row = word_features(data, ends)
+    parts = [(np.zeros((0, 6), np.int32), np.zeros(0, np.int64))]
+    for a, b in row_chunks(ends):
+        slots, row = word_features(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a])
+        parts.append((slots.astype(np.int32), row + a))
+    slots, row = (np.concatenate(p) for p in zip(*parts))
     languages = sorted({labels[i] for i in np.unique(row)})
     k = max(len(languages), 1)
     weights, moves = np.zeros((1 << FEATURE_BITS, k)), np.zeros((k, k))
@@ -172,16 +179,24 @@ def fit(texts: list[str], labels: list[str], rounds: int = 50, seed: int = 7) ->
     x, y = slots[at], truth[at]
     use = np.repeat(real[:, :, None], x.shape[2], axis=2)
     use[:, :, -1] &= known[x[:, :, -1]]
-    target = np.eye(k)[y]
     seen_moves = np.zeros((k, k))
     np.add.at(seen_moves, (y[:, :-1][real[:, 1:]], y[:, 1:][real[:, 1:]]), 1)
     sum_w, sum_m = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
-    flat, kept = x[use], np.repeat(np.arange(y.size), use.reshape(y.size, -1).sum(axis=1))
     for _ in range(rounds):
-        scores = (weights[x] * use[..., None]).sum(axis=2)
-        posterior, expected = forward_backward(scores, real, moves)
-        error = ((target - posterior) / len(y)).reshape(-1, k)
-        gradient = np.stack([np.bincount(flat, error[kept, j], 1 << FEATURE_BITS) for j in range(k)], axis=1) - 1e-6 * weights
+        gradient, expected = -1e-6 * weights, np.zeros((k, k))
+        # All sequences count in every step; only the memory is that of a few.
+        for p in range(0, len(y), TRAIN_BATCH):
+            part = slice(p, p + TRAIN_BATCH)
+            scores = np.zeros((*y[part].shape, k))
+            for slot, used in zip(np.moveaxis(x[part], 2, 0), np.moveaxis(use[part], 2, 0)):
+                scores += weights[slot] * used[..., None]
+            error, moved = forward_backward(scores, real[part], moves)
+            expected += moved
+            error *= -1 / len(y)
+            np.put_along_axis(error, y[part][..., None], np.take_along_axis(error, y[part][..., None], axis=2) + 1 / len(y), axis=2)
+            for slot, used in zip(np.moveaxis(x[part], 2, 0), np.moveaxis(use[part], 2, 0)):
+                for j in range(k):
+                    gradient[:, j] += np.bincount(slot[used], error[..., j][used], 1 << FEATURE_BITS)
         sum_w += gradient**2
         weights += 0.2 * gradient / np.sqrt(sum_w)
         g = (seen_moves - expected) / len(y) - 1e-3 * moves
@@ -202,7 +217,8 @@ def fit_from(docs: DataFrame) -> LanguageModel:
         return fit([], [])
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, TRAIN_DOCS / n))) for lang, n in counts.items()])
     draw = F.pmod(F.xxhash64(F.lit("train"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    rows = labelled.where(draw < share).select(F.substring("text", 1, TRAIN_CHARS).alias("text"), "lang", "doc_id").collect()
+    start = 1 + F.pmod(F.xxhash64(F.lit("stretch"), "doc_id"), F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1).cast("int")
+    rows = labelled.where(draw < share).select(F.substring("text", start, F.lit(TRAIN_CHARS)).alias("text"), "lang", "doc_id").collect()
     rows.sort(key=lambda r: (str(r["doc_id"]), r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -4,6 +4,7 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -218,6 +219,18 @@ def test_languages_with_short_or_unspaced_texts():
         assert model.languages[found.sum(axis=0).argmax()] == k
 
 
+def test_many_languages_fit_in_little_memory():
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    labels = [f"l{i % 32}" for i in range(32 * 60)]
+    texts = [prose(rng, 300, letters[int(x[1:]) % 20:][:5] + letters[int(x[1:]) // 2]) for x in labels]
+    tracemalloc.start()
+    model = language.fit(texts, labels, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.languages) == 32 and peak < 500e6
+
+
 def test_disguised_personal_data_is_found():
     """All names, addresses and numbers are made up for the test."""
     rng = random.Random(4)
