@@ -19,13 +19,15 @@ MIN_LANGUAGE_SHARE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in no one language for the most part."""
     model = language.fit_from(docs.select("doc_id", "text", "lang"))
-    found = language.identify(docs, model)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_LANGUAGE_SHARE)).select(*docs.columns)
+    aside = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = language.identify(docs.withColumnsRenamed(aside), model)
+    kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_LANGUAGE_SHARE)).drop("lang_pred", "score")
+    return kept.withColumnsRenamed({own: c for c, own in aside.items()}).select(*docs.columns)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of nearly equal lines; documents that lose every line go."""
-    kept = lines.without_repeated_lines(spark, docs).where("_dropped = 0 or text <> ''").select(*docs.columns)
+    kept = lines.without_repeated_lines(spark, docs).where(r"_dropped = 0 or text rlike '\\S'").select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
