@@ -138,6 +138,13 @@ def test_fuzzy_lines_keep_one_of_each_group(spark):
     assert got == {1: f"first\n{line}", 2: "second\n\n", 3: "", 4: None, 5: ""}
 
 
+def test_blank_lines_with_carriage_returns_stay(spark):
+    texts = ["first line\r\n\r\nsecond line\r\n\t\r\n", "third line\r\n\r\nfirst line", "\r\n \r\n"]
+    docs = spark.createDataFrame([(i, t, "k", "d") for i, t in enumerate(texts)], "doc_id long, text string, key string, dropped string")
+    got = lines.without_repeated_lines(spark, docs).orderBy("doc_id").select("text", "key", "dropped").collect()
+    assert [tuple(r) for r in got] == [(texts[0], "k", "d"), ("third line\r\n\r", "k", "d"), (texts[2], "k", "d")]
+
+
 def test_lines_with_a_common_opening_are_compared_whole(spark):
     """Addresses, unspaced text and table rows; only the last line nearly repeats another."""
     kept = ["https://example.org/reports/2023/annual.html", "https://example.org/about/team/contact.html",
@@ -285,6 +292,15 @@ def test_quality_of_unlabelled_and_empty_documents(spark, docs):
     assert len(got) == docs.count() and all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_stages_keep_columns_with_clashing_names(spark):
+    """A column may have a name that a stage uses itself; documents that lose all their text go."""
+    rows = [(1, "these are words of a text\n\nand more of them", "en", 7), (2, "these are words of a text\n\n", "en", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    kept = dict(corpus_pipeline.STAGES)["known language"](spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"]: r["score"] for r in kept.collect()} == {1: 7, 2: 8}
+    assert [r["doc_id"] for r in dict(corpus_pipeline.STAGES)["unique lines"](spark, docs, "").collect()] == [1]
+
+
 def test_every_stage_returns_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, "never seen words " * 5)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES:
