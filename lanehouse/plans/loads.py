@@ -139,7 +139,7 @@ def load_wiki(spark: SparkSession, pages: DataFrame, state: State, batch: Wareho
     pp = _parsed(spark, batch, pages, WIKI, tokenised)
     batch.side_output("wiki_links", wiki_links(pp))
     tournaments = _union([_with_source(wiki.portal_tournaments(pp), WIKI, 0),
-                          _with_source(wiki.tournament_pages(pp), WIKI, 1),
+                          wiki_tournaments(pp, wiki.tournament_details(pp)),
                           _with_source(wiki.tournament_stages(pp), WIKI, 2)])
     merge_into(spark, batch, state, report, "tournaments", tournaments)
     teams = _with_source(wiki.team_pages(pp).withColumn("total_prize_money", F.col("total_prize_money").cast("double")),
@@ -177,7 +177,13 @@ def wiki_matches(pp: ParsedPages) -> DataFrame:
     """Bracket matches in the stored layout."""
     return _with_source(wiki.bracket_matches(pp).select(
         "source_id", "tournament_name", "region", "team_a_name", "team_b_name", "team_a_score", "team_b_score",
-        "series_format", iso_utc_text("scheduled_at").alias("scheduled_at_utc"), "status"), WIKI, 0)
+        "series_format", iso_utc_text("scheduled_at").alias("scheduled_at_utc"), "status", "head_to_head"), WIKI, 0)
+
+
+def wiki_tournaments(pp: ParsedPages, details: DataFrame) -> DataFrame:
+    """Tournament pages with their ``details`` in the stored layout: tables as JSON text, which can be compared and exported."""
+    tables = [F.to_json(c).alias(c) for c in ("prize_breakdown", "circuit_points")]
+    return _with_source(wiki.tournament_pages(pp).join(details.select("source_id", *tables, "head_to_heads"), "source_id", "left"), WIKI, 1)
 
 
 def stats_matches(pp: ParsedPages, match_rows: DataFrame) -> DataFrame:
@@ -303,14 +309,7 @@ FEED_TARGETS = ["matches", "teams", "tournaments", "ept_rankings", "world_rankin
 STATE_KEY = "feed_last_fetched"
 
 
-def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state: State, batch: WarehouseBatch,
-              report: Report, run_time: dt.datetime, tokenised: DataFrame | None = None) -> State:
-    """Live-feed configuration and pages to matches, teams, events, rankings, transfers and state."""
-    configs = payloads.where(F.col("endpoint") == "live_config")
-    batch.side_output("quarantine_feed_payloads", intake_payloads(configs).where(F.col("reject_reason").isNotNull())
-                      .select("payload_id", "endpoint", "reject_reason", "fetched_at"))
-    pp = _parsed(spark, batch, pages, FEED, tokenised)
-    run = F.lit(run_time).cast("timestamp")
+def _load_feed_matches(spark: SparkSession, pp: ParsedPages, configs: DataFrame, state: State, batch: WarehouseBatch, report: Report) -> None:
     series = feed.featured_series(configs)
     results = feed.results(pp)
     incoming = _union([
@@ -323,6 +322,9 @@ def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state:
     merge_into(spark, batch, state, report, "teams", _with_source(teams, FEED, 0))
     tours = parties.where(F.col("kind") == "tournament").select("source_id", "name", "tier", "start_at", "end_at")
     merge_into(spark, batch, state, report, "tournaments", _with_source(tours, FEED, 0))
+
+
+def _load_rankings(spark: SparkSession, pp: ParsedPages, state: State, batch: WarehouseBatch, report: Report, run: Column) -> None:
     ranks = feed.rankings(pp)
     stored_ranks = state.get("ranking_snapshots")
     if stored_ranks is None:
@@ -338,6 +340,9 @@ def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state:
     for board in ("ept", "world"):
         report.append((f"{board}_rankings", new_ranks.where(F.col("board") == board),
                        appended.where(F.col("board") == board)))
+
+
+def _load_transfers(spark: SparkSession, pp: ParsedPages, state: State, batch: WarehouseBatch, report: Report) -> None:
     moves = feed.transfers(pp).select("player_name", "from_team", "to_team", "transfer_date", "source")
     stored_tr = state.get("transfers")
     if stored_tr is None:
@@ -350,6 +355,26 @@ def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state:
         F.lit(None).cast("bigint").alias("player_id"), *history.TRANSFER_KEY)
     state["transfers"] = batch.stage("transfers", stored_tr.unionByName(conform_to(fresh, stored_tr)))
     report.append(("transfers", moves, state["transfers"]))
+
+
+#: What the live feed can be asked for on its own.
+FEED_PARTS = ("matches", "rankings", "transfers")
+
+
+def load_feed(spark: SparkSession, pages: DataFrame, payloads: DataFrame, state: State, batch: WarehouseBatch,
+              report: Report, run_time: dt.datetime, tokenised: DataFrame | None = None, parts: tuple[str, ...] = FEED_PARTS) -> State:
+    """Live-feed configuration and pages to matches, teams, events, rankings, transfers and state."""
+    configs = payloads.where(F.col("endpoint") == "live_config")
+    batch.side_output("quarantine_feed_payloads", intake_payloads(configs).where(F.col("reject_reason").isNotNull())
+                      .select("payload_id", "endpoint", "reject_reason", "fetched_at"))
+    pp = _parsed(spark, batch, pages, FEED, tokenised)
+    run = F.lit(run_time).cast("timestamp")
+    if "matches" in parts:
+        _load_feed_matches(spark, pp, configs, state, batch, report)
+    if "rankings" in parts:
+        _load_rankings(spark, pp, state, batch, report, run)
+    if "transfers" in parts:
+        _load_transfers(spark, pp, state, batch, report)
     log = state.get("state_log")
     if log is None:
         log = spark.createDataFrame([], SCHEMAS["state_log"])
@@ -418,6 +443,44 @@ def run_load(spark: SparkSession, root: str, which: str, run_time: dt.datetime |
     return report_frame(spark, report, TARGETS[which]), state
 
 
+def tournament_details_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the details of wiki tournament pages with their tournaments and matches, and return them."""
+    prepare(spark)
+    state, report = stored_state(spark, root), []
+    batch = WarehouseBatch(spark, "tournament-details")
+    pp = _parsed(spark, batch, read_table(spark, root, "web_pages"), WIKI, None)
+    details = batch.scratch("details", wiki.tournament_details(pp))
+    merge_into(spark, batch, state, report, "tournaments", wiki_tournaments(pp, details))
+    merge_into(spark, batch, state, report, "matches", wiki_matches(pp))
+    batch.commit()
+    return details
+
+
+def feed_partial_load(spark: SparkSession, root: str, part: str, run_time: dt.datetime | None = None) -> tuple[DataFrame, State]:
+    """Load only the ``matches`` or only the ``rankings`` of the live feed; other tables keep their rows.
+
+    Returns ``part, table_name, rows_offered, rows_after`` for the feed's own tables, and the new state.
+    """
+    prepare(spark)
+    state, report = stored_state(spark, root), []
+    batch = WarehouseBatch(spark, f"feed-{part}-load")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    load_feed(spark, read_table(spark, root, "web_pages"), read_table(spark, root, "api_payloads"), state, batch, report, run_time, parts=(part,))
+    batch.commit(None, {"run_time": run_time.isoformat()})
+    boards = state["ranking_snapshots"]
+    after = {"matches": state["matches"], "transfers": state["transfers"],
+             **{f"{b}_rankings": boards.where(F.col("board") == b) for b in ("ept", "world")}}
+    offered = {name: rows for name, rows, _ in report}
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(what).alias("what"), "n")
+              for what, tables in (("after", after), ("offered", {n: df for n, df in offered.items() if n in after})) for name, df in tables.items()]
+    total = lambda what: F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0)).alias(f"rows_{what}")
+    return _union(counts).groupBy(F.lit(part).alias("part"), "table_name").agg(total("offered"), total("after")), state
+
+
+def feed_partial_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return _union([feed_partial_load(spark, root, part)[0] for part in ("matches", "rankings")])
+
+
 def wiki_crawl_load_job(spark: SparkSession, root: str) -> DataFrame:
     return run_load(spark, root, "wiki")[0]
 
