@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanehouse.llm import decontamination, jaccard_join, language, lines, mixing
+from lanehouse.llm import decontamination, jaccard_join, language, line_groups, lines, mixing
 from lanehouse.session import checkpointed, prepare
 
 #: A document stays when at least this share of its words is in its main language.
@@ -27,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of nearly equal lines; documents that lose every line go."""
-    kept = lines.without_repeated_lines(spark, docs).where(r"_dropped = 0 or text rlike '\\S'").select(*docs.columns)
+    kept = lines.without_repeated_lines(spark, docs, line_groups.repeated_lines).where(r"_dropped = 0 or text rlike '\\S'").select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
