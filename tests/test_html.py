@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lanehouse.operators.html import page_elements, tokenize
+from lanehouse.operators.pages import key_values
 
 
 def _by_tag(rows):
@@ -68,3 +69,14 @@ def test_offset_elements_give_the_same_rows(spark, root):
     cols = ["page_id", "node_id", "last_id", "parent_id", "depth", "tag", "ancestors", "text", "text_tight", "error"]
     assert direct.select(*cols).exceptAll(cut.select(*cols)).count() == 0
     assert cut.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+
+
+def test_key_values_tokenise_each_page_once(spark):
+    # Pages made up for the test.
+    box = "<div class='fo-nttax-infobox'><div><b>Region:</b><i>Europe</i></div><div><b>alone</b></div></div><div><div><b>no</b><i>box</i></div></div>"
+    rows = "<table><tr><th>x</th><td>Record</td><td>3<b>-1</b></td></tr><tr><td>Record</td><td>4-1</td></tr><tr><td>one</td></tr></table>"
+    pages = spark.createDataFrame([(1, "wiki", box), (2, "stats", rows), (3, "wiki", rows)], "page_id long, source string, html string")
+    found = key_values(page_elements(pages), pages)
+    assert {r["page_id"]: r["fields"] for r in found.collect()} == {1: {"region": "Europe"}, 2: {"record": "4-1"}}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
