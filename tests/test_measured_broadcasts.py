@@ -11,3 +11,11 @@ def test_load_broadcasts_by_measured_size(spark, root, monkeypatch):
     loads.run_load(spark, root, "feed")
     assert seen == ["-1"]
     assert spark.conf.get(SETTING) == before
+
+
+def test_partial_load_broadcasts_by_measured_size(spark, root, monkeypatch):
+    seen, load, before = [], loads.load_feed, spark.conf.get(SETTING)
+    monkeypatch.setattr(loads, "load_feed", lambda spark, *a, **b: seen.append(spark.conf.get(SETTING)) or load(spark, *a, **b))
+    loads.feed_partial_load(spark, root, "rankings")
+    assert seen == ["-1"]
+    assert spark.conf.get(SETTING) == before
