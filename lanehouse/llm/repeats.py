@@ -18,9 +18,11 @@ from lanehouse.session import checkpointed, prepare
 PASSAGE, ANCHOR = 50, 16
 #: Anchors in reach of one passage.
 REACH = PASSAGE - ANCHOR + 1
-#: Anchors that one task sorts at a time, and contexts whose suffixes it sorts at a time. The passages of
-#: an anchor with more contexts are dealt over all tasks.
-BUCKET_ANCHORS, SORTED_CONTEXTS = 4_000_000, 20_000
+#: Anchors that one task sorts at a time, and the most contexts of one anchor that it sorts together, equal
+#: ones once. The passages of an anchor with more contexts are dealt over all tasks.
+BUCKET_ANCHORS, SORTED_CONTEXTS = 4_000_000, 100_000
+#: Contexts of several anchors that are sorted together.
+TOGETHER = 20_000
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -47,6 +49,15 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np
         yield row, a + at - ends[row], hashes[at]
 
 
+def _planes(places: np.ndarray) -> bytes:
+    """Places as 32-bit numbers, their first bytes together, then their second ones: high bytes are mostly zero and pack well."""
+    return places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _places(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """All anchors of ``print, text`` rows, packed by bucket."""
 
@@ -61,7 +72,7 @@ def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
                 for k, a, b in zip(found, first, np.r_[first[1:], len(order)]):
                     mine = order[a:b]
                     there, local = np.unique(row[mine], return_inverse=True)
-                    rows.append((int(k), hashes[mine].astype(np.uint32).tobytes(), place[mine].astype(np.uint32).tobytes(),
+                    rows.append((int(k), hashes[mine].astype(np.uint32).tobytes(), _planes(place[mine]),
                                  np.diff(local, prepend=0).astype(np.uint8).tobytes(), ids[there].astype(np.int64).tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))],
@@ -70,33 +81,45 @@ def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(pack, "bucket long, low binary, place binary, steps binary, owners binary")
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every text, the places of its anchors that another text has too."""
-    bucket, held = None, []
+def _shared_anchors(blocks: DataFrame, limit: int) -> DataFrame:
+    """For every text, the places of its anchors that another text has too.
 
-    def close() -> pa.RecordBatch:
-        low, place, owner = (np.concatenate(c) for c in zip(*held))
-        order = np.argsort(low, kind="stable")
-        low, place, owner = low[order], place[order], owner[order]
-        heads = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-        size = np.diff(np.r_[heads, len(low)])
-        shared = np.repeat(np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads), size)
-        place, owner = place[shared], owner[shared]
-        order = np.argsort(owner, kind="stable")
-        names, first = np.unique(owner[order], return_index=True)
-        return pa.RecordBatch.from_arrays([pa.array(names), pa.array([p.tobytes() for p in np.split(place[order], first[1:])] if len(names) else [], pa.binary())],
-                                          names=["print", "places"])
+    Places of crowded anchors, which occur more than ``limit`` times, come in rows of their own.
+    """
 
-    for batch in batches:
-        for k, low, place, steps, owners in zip(*(c.to_pylist() for c in batch.columns)):
-            if held and k != bucket:
-                yield close()
-                held = []
-            bucket = k
-            owner = np.frombuffer(owners, np.int64)[np.cumsum(np.frombuffer(steps, np.uint8), dtype=np.int64)]
-            held.append((np.frombuffer(low, np.uint32), np.frombuffer(place, np.uint32), owner))
-    if held:
-        yield close()
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+
+        def close() -> pa.RecordBatch:
+            low, place, owner = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(low, kind="stable")
+            low, place, owner = low[order], place[order], owner[order]
+            heads = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+            size = np.diff(np.r_[heads, len(low)])
+            shared = np.repeat(np.minimum.reduceat(owner, heads) < np.maximum.reduceat(owner, heads), size)
+            crowded = np.repeat(size > limit, size)
+            rows = []
+            for kind in (False, True):
+                mine = np.flatnonzero(shared & (crowded == kind))
+                mine = mine[np.argsort(owner[mine], kind="stable")]
+                names, first = np.unique(owner[mine], return_index=True)
+                rows += [(n, _planes(p), kind) for n, p in zip(names.tolist(), np.split(place[mine], first[1:]))]
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.bool_()))],
+                                              names=["print", "places", "crowded"])
+
+        for batch in batches:
+            for k, low, place, steps, owners in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and k != bucket:
+                    yield close()
+                    held = []
+                bucket = k
+                owner = np.frombuffer(owners, np.int64)[np.cumsum(np.frombuffer(steps, np.uint8), dtype=np.int64)]
+                held.append((np.frombuffer(low, np.uint32), _places(place), owner))
+        if held:
+            yield close()
+
+    return (blocks.repartition(F.col("bucket")).sortWithinPartitions("bucket")
+            .mapInArrow(share, "print long, places binary, crowded boolean"))
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,28 +127,27 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, places, text in zip(*(c.to_pylist() for c in batch.columns)):
             text = text.encode()
-            at = np.unique(np.concatenate([np.frombuffer(p, np.uint32) for p in places])).tolist()
+            at = np.unique(np.concatenate([_places(p) for p in places])).tolist()
             start = [max(0, p - REACH + 1) for p in at]
             yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), pa.array(start, pa.int64()), pa.array([p - s for p, s in zip(at, start)], pa.int32()),
                                               pa.array([text[s:p + PASSAGE] for s, p in zip(start, at)], pa.binary())], names=["doc_id", "start", "inner", "context"])
 
 
-def first_owners(contexts: list[bytes], inner: np.ndarray, owner: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """For each context, runs of passages (first start, last start) with the least owner of an equal passage.
+def first_owners(contexts: list[bytes], inner: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages with the least owner of an equal passage: context, first start, last start, least owner.
 
     The suffixes that begin a passage through an anchor are sorted; neighbours with a common prefix of
-    ``PASSAGE`` bytes form the intervals of equal passages.
+    ``PASSAGE`` bytes form the intervals of equal passages. Runs come in the order of their contexts.
     """
-    size = np.array([len(c) for c in contexts])
-    base = np.r_[0, np.cumsum(size)[:-1]]
+    size = np.array([len(c) for c in contexts], np.int64)
+    base = np.cumsum(size) - size
     last = np.minimum(inner, size - PASSAGE)
     low = np.maximum(0, inner + ANCHOR - PASSAGE)
     count = np.maximum(last - low + 1, 0)
     which = np.repeat(np.arange(len(contexts)), count)
     start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[which]
-    out: list[list[tuple[int, int, int]]] = [[] for _ in contexts]
     if not len(start):
-        return out
+        return which, start, start, start
     data = np.frombuffer(b"".join(contexts), np.uint8)
     suffix = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)[base[which] + start].view(f"S{PASSAGE}").ravel()
     order = np.argsort(suffix)
@@ -135,33 +157,44 @@ def first_owners(contexts: list[bytes], inner: np.ndarray, owner: np.ndarray) ->
     first = np.empty(len(start), np.int64)
     first[order] = np.repeat(least, np.diff(np.r_[heads, len(order)]))
     turns = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (first[1:] != first[:-1])])
-    for a, b in zip(turns.tolist(), np.r_[turns[1:], len(start)].tolist()):
-        out[which[a]].append((int(start[a]), int(start[b - 1]), int(first[a])))
-    return out
+    return which[turns], start[turns], start[np.r_[turns[1:], len(start)] - 1], first[turns]
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First owners of the passages of distinct contexts, which come sorted by anchor."""
-    kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32()), ("first", pa.int64())]))
-    held: list[tuple] = []
-
-    def close(rows: list[tuple]) -> pa.RecordBatch:
-        found = first_owners([r[3] for r in rows], np.array([r[2] for r in rows]), np.array([r[4] for r in rows]))
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.binary()), pa.array([[dict(zip(("low", "high", "first"), x)) for x in f] for f in found], kind)],
-                                          names=["context_id", "runs"])
+    """Byte ranges of each text that an earlier one has too, from contexts that come sorted by anchor."""
+    held: list[pa.RecordBatch] = []
+
+    def close(table: pa.Table) -> pa.RecordBatch:
+        doc, start, inner = (table[c].to_numpy() for c in ("doc_id", "start", "inner"))
+        # Equal contexts are sorted once, with their least text.
+        texts = table["context"].combine_chunks().dictionary_encode()
+        code, same = np.unique(texts.indices.to_numpy().astype(np.int64) * PASSAGE + inner, return_inverse=True)
+        owner = np.full(len(code), np.iinfo(np.int64).max)
+        np.minimum.at(owner, same, doc)
+        context, low, high, first = first_owners(texts.dictionary.take(pa.array(code // PASSAGE)).to_pylist(), code % PASSAGE, owner)
+        begin = np.searchsorted(context, np.arange(len(code) + 1))
+        runs = np.diff(begin)[same]
+        row = np.repeat(np.arange(len(doc)), runs)
+        run = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs) + begin[same][row]
+        later = first[run] < doc[row]
+        row, run = row[later], run[later]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[row], start[row] + low[run], start[row] + high[run] + PASSAGE)], names=["key", "a", "b"])
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if len(held) >= SORTED_CONTEXTS and row[0] != held[-1][0]:
-                yield close(held)
-                held = []
-            held.append(row)
+        held.append(batch)
+        if sum(map(len, held)) >= TOGETHER:
+            table = pa.Table.from_batches(held)
+            anchor = table["anchor"].to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1]))
+            if whole:
+                yield close(table.slice(0, whole))
+                held = table.slice(whole).to_batches()
     if held:
-        yield close(held)
+        yield close(pa.Table.from_batches(held))
 
 
 def _runs_by_passage(contexts: DataFrame) -> DataFrame:
-    """What ``_resolve`` gives, with one row for each passage: no task needs all contexts of an anchor."""
+    """``context_id, runs`` of distinct contexts, with one row for each passage: no task needs all contexts of an anchor."""
     low, high = F.greatest(F.lit(0), F.col("inner") + (ANCHOR - PASSAGE)), F.least("inner", F.octet_length("context") - PASSAGE)
     passages = (contexts.where(low <= high).select("context_id", "context", "owner", F.explode(F.sequence(low, high)).alias("at"))
                 .select("context_id", "owner", "at", F.substring("context", F.col("at") + 1, F.lit(PASSAGE)).alias("passage")))
@@ -193,7 +226,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
 
     A byte goes if it lies in a 50-byte passage that also starts in a document with a smaller id, judged
     on the whole input. Anchors shared by several documents are found first; only the bytes around them
-    are sorted as suffixes, each distinct surrounding once, with its least document. Passages around an
+    are sorted as suffixes, all surroundings of an anchor together. Passages around an
     anchor with very many surroundings are compared as rows instead. Null texts are empty. Rows without an id keep their text and take nothing from others.
     """
     docs = docs.select("doc_id", "text")
@@ -206,24 +239,25 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     firsts = marks.groupBy("print", "digest").agg(F.min("doc_id").alias("first_id"))
     copies = (marks.join(firsts, ["print", "digest"]).where((F.col("doc_id") > F.col("first_id")) & (F.col("size") >= PASSAGE))
               .select(F.col("doc_id").alias("key"), F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))).alias("spans")))
-    shared = checkpointed(spark, _anchor_blocks(named.select(F.xxhash64("text").alias("print"), "text"), buckets).repartition(F.col("bucket")).sortWithinPartitions("bucket")
-                          .mapInArrow(_shared_anchors, "print long, places binary"), "shared-anchors")
+    blocks = _anchor_blocks(named.select(F.xxhash64("text").alias("print"), "text"), buckets)
+    shared = checkpointed(spark, _shared_anchors(blocks, SORTED_CONTEXTS), "shared-anchors")
     texts = docs.select(F.coalesce("doc_id", F.lit(-1).cast("long")).alias("key"), "doc_id", "text")
-    wanted = shared.join(firsts, "print").groupBy(F.col("first_id").alias("key")).agg(F.collect_list("places").alias("places"))
-    around = (wanted.join(texts, "key").select("doc_id", "places", "text")
-              .mapInArrow(_contexts, "doc_id long, start long, inner int, context binary")
-              .withColumn("context_id", F.unhex(F.md5(F.concat("context", F.encode(F.col("inner").cast("string"), "utf-8"))))))
-    distinct = around.groupBy("context_id", "inner", "context").agg(F.min("doc_id").alias("owner"))
-    keyed = distinct.select(F.xxhash64(F.substring("context", F.col("inner") + 1, F.lit(ANCHOR))).alias("anchor"), "context_id", "inner", "context", "owner")
-    keyed = checkpointed(spark, keyed, "contexts")
-    # At most one anchor for every SORTED_CONTEXTS contexts, so this table is small.
-    crowded = F.broadcast(keyed.groupBy("anchor").count().where(F.col("count") > SORTED_CONTEXTS).select("anchor"))
-    runs = keyed.join(crowded, "anchor", "left_anti").select(*keyed.columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolve, "context_id binary, runs array<struct<low:int,high:int,first:long>>")
-    runs = runs.union(_runs_by_passage(keyed.join(crowded, "anchor", "left_semi")))
-    spans = (around.select("context_id", "doc_id", "start").join(runs, "context_id")
-             .select("doc_id", "start", F.explode("runs").alias("r")).where("r.first < doc_id")
-             .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct((F.col("start") + F.col("r.low")).alias("a"),
-                                                                              (F.col("start") + F.col("r.high") + PASSAGE).alias("b"))).alias("spans")))
+    wanted = (shared.groupBy("print", "crowded").agg(F.collect_list("places").alias("places")).join(firsts, "print")
+              .select(F.col("first_id").alias("key"), "crowded", "places"))
+
+    def around(crowded: bool) -> DataFrame:
+        return (wanted.where(F.col("crowded") == crowded).join(texts, "key").select("doc_id", "places", "text")
+                .mapInArrow(_contexts, "doc_id long, start long, inner int, context binary"))
+
+    anchor = F.xxhash64(F.substring("context", F.col("inner") + 1, F.lit(ANCHOR))).alias("anchor")
+    found = (around(False).select(anchor, "doc_id", "start", "inner", "context").repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_resolve, "key long, a long, b long"))
+    if not shared.where("crowded").isEmpty():
+        many = around(True).withColumn("context_id", F.unhex(F.md5(F.concat("context", F.encode(F.col("inner").cast("string"), "utf-8")))))
+        runs = _runs_by_passage(many.groupBy("context_id", "inner", "context").agg(F.min("doc_id").alias("owner")))
+        found = found.union(many.select("context_id", "doc_id", "start").join(runs, "context_id").select("doc_id", "start", F.explode("runs").alias("r"))
+                            .where("r.first < doc_id").select("doc_id", F.col("start") + F.col("r.low"), F.col("start") + F.col("r.high") + PASSAGE))
+    spans = found.groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     return (texts.join(spans.union(copies), "key", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, kept_sha256 string"))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import random
 import re
 import tracemalloc
@@ -110,6 +111,23 @@ def test_crowded_anchors_are_not_sorted_in_one_task(spark, monkeypatch):
     test_repeated_passages_equal_all_windows(spark, docs, texts)
 
 
+def test_repeated_passages_are_not_stored_between_steps(spark, monkeypatch):
+    """Pairs of texts made up for the test share their second half; what is written in between stays below the texts' size."""
+    rng, stored, write = random.Random(7), [], repeats.checkpointed
+
+    def measured(spark, df, purpose):
+        out = write(spark, df, purpose)
+        stored.extend(os.path.getsize(f.removeprefix("file://")) for f in out.inputFiles())
+        return out
+
+    monkeypatch.setattr(repeats, "checkpointed", measured)
+    halves = [prose(rng, 400) for _ in range(150)]
+    texts = [f"{prose(rng, 400)} {halves[i % 150]}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = repeats.without_repeated_passages(spark, docs).where("size(removed) > 0").count()
+    assert removed >= 150 and sum(stored) < sum(map(len, texts))
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(4, 8))
