@@ -44,6 +44,18 @@ def test_every_player_row_has_its_match_game_and_team(spark):
         (m, 5, "Alpha", 11) for m in (False, True)} | {(False, a, "beta", 12) for a in (6, 7)} | {(True, a, None, None) for a in (6, 7)}
 
 
+def test_joins_of_matches_carry_their_fields_and_not_whole_bodies(spark):
+    raw = intake_payloads(payloads(spark, [match(1, leagueid=4, radiant_win=True, duration=90), match(2, patch=7), ("leagues", [{"leagueid": 4, "name": "Big League"}]),
+                                           ("proMatches", [{"match_id": 2, "radiant_team": {"team_id": 3, "name": "Gamma"}, "dire_team": 8}])]))
+    details, entries, dims = api.latest_details(raw), api.list_entries(raw), api.dimensions(raw)
+    told = api.detail_parties(details, entries)
+    assert "v" not in told.columns
+    rows = {r.source_id: (r.team_a_name, r.team_b_name, r.winning_side, r.duration_seconds, r.patch) for r in api.matches_games(told, entries).collect()}
+    assert rows == {"1": ("Alpha", "beta", "radiant", 90, None), "2": ("Gamma", "beta", None, None, 7)}
+    assert {(r.kind, r.source_id, r.name) for r in api.match_parties(told, entries, dims).collect()} == {
+        ("team", "3", "Gamma"), ("team", "8", "beta"), ("tournament", "4", "Big League")}
+
+
 def test_refreshed_matches_replace_values_but_never_with_nothing(spark):
     page = ('<table><tr><th>a</th></tr><tr><td><a href="/matches/7">m</a> <a href="/esports/teams/1">Alpha</a> <a href="/esports/teams/2">Beta</a> 2-1</td></tr></table>')
     pages = table(spark, "web_pages", [{"page_id": 1, "source": "stats", "kind": "listing", "depth": 0, "url": "u", "final_url": "https://s.test/m",
