@@ -11,18 +11,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanehouse.llm.bytehash import CHUNK_BYTES, RangeHasher, text_buffer
+from lanehouse.llm.bytehash import RangeHasher, text_buffer
 from lanehouse.session import checkpointed, prepare
 
 #: Bytes of the shortest passage that counts as repeated, and of the anchors that find it.
 PASSAGE, ANCHOR = 50, 16
 #: Anchors in reach of one passage.
 REACH = PASSAGE - ANCHOR + 1
+#: Bytes that anchors are sought in at a time; as a mask it keeps the place of one.
+PART_BYTES = (1 << 18) - 1
 #: Anchors that one task sorts at a time, and the most contexts of one anchor that it sorts together, equal
 #: ones once. The passages of an anchor with more contexts are dealt over all tasks.
 BUCKET_ANCHORS, SORTED_CONTEXTS = 4_000_000, 100_000
 #: Contexts of several anchors that are sorted together.
 TOGETHER = 20_000
+#: Groups of texts that the places of shared anchors are packed by.
+TEXT_GROUPS = 1024
+#: Texts that are cut at a time.
+CUT_ROWS = 1000
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -31,11 +37,11 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np
     Equal passages have the same anchor at the same place inside, so a passage that two texts share is
     found by its anchor. About one byte in eighteen is an anchor.
     """
-    step = CHUNK_BYTES - PASSAGE + 1
+    step = PART_BYTES - PASSAGE + 1
     for a in range(0, max(len(data) - PASSAGE + 1, 0), step):
-        part = data[a:a + CHUNK_BYTES]
+        part = data[a:a + PART_BYTES]
         hashes = RangeHasher(part).windows(ANCHOR)
-        key = (hashes & ~np.uint64(CHUNK_BYTES - 1)) | np.arange(len(hashes), dtype=np.uint64)
+        key = (hashes & ~np.uint64(PART_BYTES)) | np.arange(len(hashes), dtype=np.uint64)
         width = 1
         while 2 * width <= REACH:
             key, width = np.minimum(key[:-width], key[width:]), 2 * width
@@ -44,7 +50,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np
         first = a + np.arange(len(key))
         row = np.searchsorted(ends, first, side="right") - 1
         inside = first + PASSAGE <= ends[row + 1]
-        at = np.unique((key[inside] & np.uint64(CHUNK_BYTES - 1)).astype(np.int64))
+        at = np.unique((key[inside] & np.uint64(PART_BYTES)).astype(np.int64))
         row = np.searchsorted(ends, a + at, side="right") - 1
         yield row, a + at - ends[row], hashes[at]
 
@@ -82,9 +88,10 @@ def _anchor_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _shared_anchors(blocks: DataFrame, limit: int) -> DataFrame:
-    """For every text, the places of its anchors that another text has too.
+    """The places of anchors that another text has too, packed by groups of texts.
 
-    Places of crowded anchors, which occur more than ``limit`` times, come in rows of their own.
+    Places of crowded anchors, which occur more than ``limit`` times, come in rows of their own. There are
+    at most two rows for each group and bucket, however many texts there are.
     """
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,11 +108,18 @@ def _shared_anchors(blocks: DataFrame, limit: int) -> DataFrame:
             rows = []
             for kind in (False, True):
                 mine = np.flatnonzero(shared & (crowded == kind))
-                mine = mine[np.argsort(owner[mine], kind="stable")]
-                names, first = np.unique(owner[mine], return_index=True)
-                rows += [(n, _planes(p), kind) for n, p in zip(names.tolist(), np.split(place[mine], first[1:]))]
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.bool_()))],
-                                              names=["print", "places", "crowded"])
+                mine = mine[np.lexsort((owner[mine], owner[mine] % TEXT_GROUPS))]
+                if not len(mine):
+                    continue
+                names, spots = owner[mine], place[mine]
+                first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
+                count, names = np.diff(np.r_[first, len(mine)]), names[first]
+                group = names % TEXT_GROUPS
+                edges = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+                rows += [(int(group[a]), names[a:b].tobytes(), count[a:b].astype(np.uint32).tobytes(), _planes(spots[first[a]:first[b] if b < len(first) else None]), kind)
+                         for a, b in zip(edges, np.r_[edges[1:], len(names)])]
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), *[pa.binary()] * 3, pa.bool_()))],
+                                              names=["texts", "prints", "counts", "places", "crowded"])
 
         for batch in batches:
             for k, low, place, steps, owners in zip(*(c.to_pylist() for c in batch.columns)):
@@ -119,45 +133,84 @@ def _shared_anchors(blocks: DataFrame, limit: int) -> DataFrame:
             yield close()
 
     return (blocks.repartition(F.col("bucket")).sortWithinPartitions("bucket")
-            .mapInArrow(share, "print long, places binary, crowded boolean"))
+            .mapInArrow(share, "texts long, prints binary, counts binary, places binary, crowded boolean"))
+
+
+def _places_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text with all its places, from packed ones that come sorted by group."""
+    group, held = None, []
+
+    def close() -> pa.RecordBatch:
+        owner, place = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((place, owner))
+        owner, place = owner[order], place[order]
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        return pa.RecordBatch.from_arrays([pa.array(owner[first]), pa.array([_planes(p) for p in np.split(place, first[1:])], pa.binary())], names=["print", "places"])
+
+    for batch in batches:
+        for k, prints, counts, places in zip(*(c.to_pylist() for c in batch.columns)):
+            if held and k != group:
+                yield close()
+                held = []
+            group = k
+            held.append((np.repeat(np.frombuffer(prints, np.int64), np.frombuffer(counts, np.uint32)), _places(places)))
+    if held:
+        yield close()
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each shared anchor that passages through it can cover."""
     for batch in batches:
-        for doc_id, places, text in zip(*(c.to_pylist() for c in batch.columns)):
-            text = text.encode()
-            at = np.unique(np.concatenate([_places(p) for p in places])).tolist()
-            start = [max(0, p - REACH + 1) for p in at]
-            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(at), pa.int64()), pa.array(start, pa.int64()), pa.array([p - s for p, s in zip(at, start)], pa.int32()),
-                                              pa.array([text[s:p + PASSAGE] for s, p in zip(start, at)], pa.binary())], names=["doc_id", "start", "inner", "context"])
+        held, count = [], 0
+
+        def close() -> pa.RecordBatch:
+            owner, start, at = (np.concatenate(c) for c in list(zip(*held))[:3])
+            return pa.RecordBatch.from_arrays([pa.array(owner), pa.array(start), pa.array((at - start).astype(np.int32)), pa.array([c for h in held for c in h[3]], pa.binary())],
+                                              names=["doc_id", "start", "inner", "context"])
+
+        for doc_id, places, text in zip(*batch.columns):
+            data, at = text.as_buffer().to_pybytes(), np.unique(_places(places.as_py())).astype(np.int64)
+            start = np.maximum(at - REACH + 1, 0)
+            held.append((np.full(len(at), doc_id.as_py(), np.int64), start, at, [data[s:p + PASSAGE] for s, p in zip(start.tolist(), at.tolist())]))
+            count += len(at)
+            if count >= TOGETHER:
+                yield close()
+                held, count = [], 0
+        if held:
+            yield close()
 
 
 def first_owners(contexts: list[bytes], inner: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of passages with the least owner of an equal passage: context, first start, last start, least owner.
 
-    The suffixes that begin a passage through an anchor are sorted; neighbours with a common prefix of
-    ``PASSAGE`` bytes form the intervals of equal passages. Runs come in the order of their contexts.
+    Equal passages have their anchor at the same place inside, so the passages that begin equally far before
+    it are sorted together, which holds one passage of each context at a time. Runs come in the order of
+    their contexts.
     """
     size = np.array([len(c) for c in contexts], np.int64)
     base = np.cumsum(size) - size
-    last = np.minimum(inner, size - PASSAGE)
-    low = np.maximum(0, inner + ANCHOR - PASSAGE)
-    count = np.maximum(last - low + 1, 0)
-    which = np.repeat(np.arange(len(contexts)), count)
-    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[which]
-    if not len(start):
-        return which, start, start, start
     data = np.frombuffer(b"".join(contexts), np.uint8)
-    suffix = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)[base[which] + start].view(f"S{PASSAGE}").ravel()
-    order = np.argsort(suffix)
-    ranked = suffix[order]
-    heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    least = np.minimum.reduceat(owner[which][order], heads)
-    first = np.empty(len(start), np.int64)
-    first[order] = np.repeat(least, np.diff(np.r_[heads, len(order)]))
-    turns = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (first[1:] != first[:-1])])
-    return which[turns], start[turns], start[np.r_[turns[1:], len(start)] - 1], first[turns]
+    first = np.full((len(contexts), REACH), -1, np.int64)
+    inside = np.zeros(first.shape, bool)
+    for column in range(REACH if len(data) >= PASSAGE else 0):
+        start = inner - (REACH - 1 - column)
+        which = np.flatnonzero((start >= 0) & (start + PASSAGE <= size))
+        if not len(which):
+            continue
+        passage = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)[base[which] + start[which]].view(f"S{PASSAGE}").ravel()
+        order = np.argsort(passage)
+        ranked = passage[order]
+        heads = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+        first[which[order], column] = np.repeat(np.minimum.reduceat(owner[which][order], heads), np.diff(np.r_[heads, len(order)]))
+        inside[which, column] = True
+    turns = inside.copy()
+    turns[:, 1:] &= ~inside[:, :-1] | (first[:, 1:] != first[:, :-1])
+    context, column = np.nonzero(turns)
+    low = inner[context] - (REACH - 1 - column)
+    high = np.minimum(inner, size - PASSAGE)[context]
+    goes_on = np.flatnonzero(context[1:] == context[:-1])
+    high[goes_on] = low[goes_on + 1] - 1
+    return context, low, high, first[context, column]
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +231,11 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs) + begin[same][row]
         later = first[run] < doc[row]
         row, run = row[later], run[later]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[row], start[row] + low[run], start[row] + high[run] + PASSAGE)], names=["key", "a", "b"])
+        # Passages through one anchor overlap, so those of a context cover one range.
+        begin = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])
+        end = np.r_[begin[1:], len(row)][:len(begin)] - 1
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[row[begin]], start[row[begin]] + low[run[begin]], start[row[end]] + high[run[end]] + PASSAGE)],
+                                          names=["key", "a", "b"])
 
     for batch in batches:
         held.append(batch)
@@ -204,21 +261,23 @@ def _runs_by_passage(contexts: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            data, merged = (text or "").encode(), []
-            for a, b in sorted((s["a"], s["b"]) for s in spans or ()):
-                if merged and a <= merged[-1][1]:
-                    merged[-1][1] = max(b, merged[-1][1])
-                else:
-                    merged.append([a, b])
-            edges = [0, *(x for m in merged for x in m), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((doc_id, len(data), [{"start": a, "end": b} for a, b in merged], kept, hashlib.sha256(kept).hexdigest()))
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary(), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                                         names=["doc_id", "n_bytes", "removed", "kept", "kept_sha256"])
+    """Texts without the union of their spans, which come sorted."""
+    for whole in batches:
+        for batch in (whole.slice(i, CUT_ROWS) for i in range(0, len(whole), CUT_ROWS)):
+            rows = []
+            for doc_id, text, spans in zip(*batch.columns):
+                data, merged = text.as_buffer().to_pybytes() if text.is_valid else b"", []
+                if spans.is_valid and len(spans.values):
+                    a, b = (spans.values.field(i).to_numpy() for i in range(2))
+                    b = np.maximum.accumulate(b)
+                    gap = a[1:] > b[:-1]
+                    merged = list(zip(a[np.r_[True, gap]].tolist(), b[np.r_[gap, True]].tolist()))
+                edges = [0, *(x for m in merged for x in m), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                rows.append((doc_id.as_py(), len(data), [{"start": a, "end": b} for a, b in merged], kept, hashlib.sha256(kept).hexdigest()))
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                             names=["doc_id", "n_bytes", "removed", "kept", "kept_sha256"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -242,11 +301,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     blocks = _anchor_blocks(named.select(F.xxhash64("text").alias("print"), "text"), buckets)
     shared = checkpointed(spark, _shared_anchors(blocks, SORTED_CONTEXTS), "shared-anchors")
     texts = docs.select(F.coalesce("doc_id", F.lit(-1).cast("long")).alias("key"), "doc_id", "text")
-    wanted = (shared.groupBy("print", "crowded").agg(F.collect_list("places").alias("places")).join(firsts, "print")
-              .select(F.col("first_id").alias("key"), "crowded", "places"))
 
     def around(crowded: bool) -> DataFrame:
-        return (wanted.where(F.col("crowded") == crowded).join(texts, "key").select("doc_id", "places", "text")
+        wanted = (shared.where(F.col("crowded") == crowded).select("texts", "prints", "counts", "places").repartition("texts").sortWithinPartitions("texts")
+                  .mapInArrow(_places_by_text, "print long, places binary"))
+        return (wanted.join(firsts, "print").select(F.col("first_id").alias("key"), "places").join(texts, "key").select("doc_id", "places", "text")
                 .mapInArrow(_contexts, "doc_id long, start long, inner int, context binary"))
 
     anchor = F.xxhash64(F.substring("context", F.col("inner") + 1, F.lit(ANCHOR))).alias("anchor")
@@ -255,9 +314,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     if not shared.where("crowded").isEmpty():
         many = around(True).withColumn("context_id", F.unhex(F.md5(F.concat("context", F.encode(F.col("inner").cast("string"), "utf-8")))))
         runs = _runs_by_passage(many.groupBy("context_id", "inner", "context").agg(F.min("doc_id").alias("owner")))
-        found = found.union(many.select("context_id", "doc_id", "start").join(runs, "context_id").select("doc_id", "start", F.explode("runs").alias("r"))
-                            .where("r.first < doc_id").select("doc_id", F.col("start") + F.col("r.low"), F.col("start") + F.col("r.high") + PASSAGE))
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+        found = found.union(many.select("context_id", "doc_id", "start").join(runs, "context_id")
+                            .select("doc_id", "start", F.filter("runs", lambda r: r["first"] < F.col("doc_id")).alias("runs")).where("size(runs) > 0")
+                            .select("doc_id", F.col("start") + F.array_min("runs.low"), F.col("start") + F.array_max("runs.high") + PASSAGE))
+    spans = found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("spans"))
     return (texts.join(spans.union(copies), "key", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, kept_sha256 string"))
 

@@ -8,6 +8,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,27 @@ def test_repeated_passages_are_not_stored_between_steps(spark, monkeypatch):
     assert removed >= 150 and sum(stored) < sum(map(len, texts))
 
 
+def test_shared_anchors_take_no_row_for_each_text_and_bucket(spark, monkeypatch):
+    rng = random.Random(8)
+    shared = prose(rng, 400)
+    texts = spark.createDataFrame([(i, f"{shared} {i}") for i in range(200)], "print long, text string")
+    monkeypatch.setattr(repeats, "TEXT_GROUPS", 4)
+    packed = repeats._shared_anchors(repeats._anchor_blocks(texts, 16), 10**6)
+    assert packed.count() <= 4 * 16
+    found = packed.repartition("texts").sortWithinPartitions("texts").select("texts", "prints", "counts", "places").mapInArrow(repeats._places_by_text, "print long, places binary")
+    assert sorted(r["print"] for r in found.collect()) == list(range(200))
+
+
+def test_a_context_gives_one_range_however_many_texts_its_passages_come_from():
+    middle = b"sixteen bytes on"
+    contexts = [bytes(65 + i for i in range(34)) + middle + bytes(97 + i % 26 for i in range(34))]
+    contexts += [b"#" * n + contexts[0][n:] for n in range(1, 30)]
+    rows = pa.RecordBatch.from_arrays([pa.array([1] * 30), pa.array(range(30, 0, -1)), pa.array([0] * 30), pa.array([34] * 30, pa.int32()), pa.array(contexts, pa.binary())],
+                                      names=["anchor", "doc_id", "start", "inner", "context"])
+    ranges = [r for b in repeats._resolve(iter([rows])) for r in zip(*(c.to_pylist() for c in b.columns))]
+    assert sorted(ranges) == [(30 - n, n + 1, 84) for n in range(28, -1, -1)]
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(4, 8))
