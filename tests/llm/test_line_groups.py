@@ -23,3 +23,24 @@ def test_both_ways_to_find_repeated_lines_agree(spark):
     docs = spark.createDataFrame([(i if i % 5 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = [sorted(map(str, lines.without_repeated_lines(spark, docs, find).collect())) for find in (lines.repeated_lines, line_groups.repeated_lines)]
     assert found[0] == found[1]
+
+
+def test_near_copies_of_a_common_line_are_not_compared_two_by_two(spark, monkeypatch):
+    """Copies made up for the test are similar to the line that they come from, but seldom to each other."""
+    rng, rest, counts = random.Random(9), lines._rest_of_bands, []
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(70)]
+
+    def near():
+        changed = set(rng.sample(range(70), 3))
+        return " ".join("".join(rng.choices("mnopqrst", k=6)) if i in changed else w for i, w in enumerate(words))
+
+    def counted(*args):
+        found = rest(*args)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(lines, "_rest_of_bands", counted)
+    texts = [" ".join(words)] * 3 + [near() for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = lines.without_repeated_lines(spark, docs).where("_dropped = 1").count()
+    assert dropped > 140 and counts[0] < 150
