@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from lanehouse.llm import line_groups, lines
 
 
@@ -44,3 +45,11 @@ def test_near_copies_of_a_common_line_are_not_compared_two_by_two(spark, monkeyp
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     dropped = lines.without_repeated_lines(spark, docs).where("_dropped = 1").count()
     assert dropped > 140 and counts[0] < 150
+
+
+def test_unique_lines_of_the_pipeline_need_no_python_in_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one line of text"), (2, "One line of text\nand another"), (3, None)], "doc_id long, text string")
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.delattr(type(docs), name)
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.unique_lines(spark, docs, "").collect()}
+    assert kept == {1: "one line of text", 2: "and another", 3: None}
