@@ -6,6 +6,8 @@ folder of the collection's tables. All stages but the last return the columns of
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of nearly equal lines; documents that lose every line go."""
-    kept = lines.without_repeated_lines(spark, docs).where(r"_dropped = 0 or text rlike '\\S'").select(*docs.columns)
+    find = partial(lines.repeated_lines, masks=lines.MORE_MASKS)
+    kept = lines.without_repeated_lines(spark, docs, find).where(r"_dropped = 0 or text rlike '\\S'").select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
